@@ -42,10 +42,21 @@ def hashing_tf(num_features: int = DEFAULT_NUM_FEATURES, input_col: str = "words
     return HashingTF(inputCol=input_col, outputCol=output_col, numFeatures=num_features)
 
 
+def model_text(text: Column | str = "review") -> Column:
+    """Cleaned text for the ML stages, never NULL.
+
+    Spark ML's tokenizer fails on NULL, and the optimizer may evaluate
+    filters it infers from later steps before the NULL filter, so the
+    cleaned text falls back to the empty string.  Rows without text are still
+    removed before this column is used.
+    """
+    return F.coalesce(clean_review(text), F.lit(""))
+
+
 def cleaned_reviews(reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Reviews with text, the text cleaned as the model reads it."""
     return (reviews.where(F.col("review").isNotNull())
-            .select(*keep, clean_review("review").alias("review"),
+            .select(*keep, model_text("review").alias("review"),
                     *[c for c in ("recommendation",) if c in reviews.columns and c not in keep]))
 
 

@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamelens.functions.labels import decode_prediction
-from gamelens.functions.text import clean_review
-from gamelens.operators.features import hashing_tf, labelled, stop_words_remover, tokenizer
+from gamelens.operators.features import hashing_tf, labelled, model_text, stop_words_remover, tokenizer
 from gamelens.operators.metrics import TUNING_BINS
 
 # Settings tried when tuning: buckets x intercept x regularization x iterations.
@@ -71,7 +70,8 @@ def text_stages():
 
 def training_rows(cleaned: DataFrame) -> DataFrame:
     """Cleaned reviews with a known label, with ``label`` and ``class_weight``."""
-    return labelled(cleaned.where(F.col("review").isNotNull()))
+    rows = cleaned.where(F.col("review").isNotNull())
+    return labelled(rows.withColumn("review", F.coalesce(F.col("review"), F.lit(""))))
 
 
 def train_classifier(cleaned: DataFrame, setting: Setting = Setting()) -> PipelineModel:
@@ -167,7 +167,7 @@ def score_reviews(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = (
     """
     svc = next(s for s in model.stages if isinstance(s, LinearSVCModel))
     threshold = svc.getThreshold()
-    rows = df.where(F.col("review").isNotNull()).select(*keep, clean_review("review").alias("review"))
+    rows = df.where(F.col("review").isNotNull()).select(*keep, model_text("review").alias("review"))
     scored = model.transform(rows)
     margin = vector_to_array("rawPrediction")[1]
     return (scored.select(*keep, margin.alias("margin"))

@@ -1,3 +1,3 @@
 -- Training weight of every review's class (DuckDB).
 SELECT review_id, recommendation,
-       CASE WHEN recommendation = 'Recommended' THEN 0.15 ELSE 0.85 END AS class_weight FROM game_reviews
+       CAST(CASE WHEN recommendation = 'Recommended' THEN 0.15 ELSE 0.85 END AS DOUBLE) AS class_weight FROM game_reviews

@@ -1,3 +1,3 @@
 -- Numeric label of every review (DuckDB).
 SELECT review_id, recommendation,
-       CASE WHEN recommendation = 'Recommended' THEN 0.0 ELSE 1.0 END AS label FROM game_reviews
+       CAST(CASE WHEN recommendation = 'Recommended' THEN 0.0 ELSE 1.0 END AS DOUBLE) AS label FROM game_reviews
