@@ -158,6 +158,11 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def margin():
+    """The SVM margin w.x + b, the second entry of its raw prediction."""
+    return vector_to_array("rawPrediction")[1]
+
+
 def score_reviews(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score every row with text: ``margin`` (w.x + b), ``prediction`` and its label text.
 
@@ -169,7 +174,6 @@ def score_reviews(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = (
     threshold = svc.getThreshold()
     rows = df.where(F.col("review").isNotNull()).select(*keep, model_text("review").alias("review"))
     scored = model.transform(rows)
-    margin = vector_to_array("rawPrediction")[1]
-    return (scored.select(*keep, margin.alias("margin"))
+    return (scored.select(*keep, margin().alias("margin"))
             .withColumn("prediction", F.when(F.col("margin") > F.lit(threshold), 1.0).otherwise(0.0))
             .withColumn("predicted_recommendation", decode_prediction("prediction")))

@@ -156,11 +156,13 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "model-copy")
     ops.save_model(in_memory, path)
     loaded = PipelineModel.read().session(spark.newSession()).load(path)
-    subs = _submissions(spark, folder)
-    before = ops.score_reviews(in_memory, subs, keep=("submission_id", "review")) \
-        .select("submission_id", "review", F.col("margin").alias("margin_before"))
-    after = ops.score_reviews(loaded, before, keep=("submission_id", "margin_before"))
-    return after.select("submission_id", "margin_before", F.col("margin").alias("margin_after"))
+    subs = _submissions(spark, folder).where(F.col("review").isNotNull())
+    rows = subs.select("submission_id", feats.model_text("review").alias("review"))
+    before = in_memory.transform(rows).select("submission_id", "review",
+                                              ops.margin().alias("margin_before"))
+    after = loaded.transform(before).select("submission_id", "margin_before",
+                                            ops.margin().alias("margin_after"))
+    return after
 
 
 def score_reviews(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
