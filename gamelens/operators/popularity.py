@@ -6,10 +6,10 @@ import datetime as dt
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamelens.operators.reviews import review_counts, reviews_between
+from gamelens.operators.reviews import review_counts, reviews_between, with_review_date
 
 
 def popular_games(reviews: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
@@ -59,3 +59,104 @@ def approx_popular_games(reviews: DataFrame, start: str | dt.date, end: str | dt
     summaries = kept.mapInPandas(_heavy_hitters(capacity), "game_name string, approx_count long")
     merged = summaries.groupBy("game_name").agg(F.sum("approx_count").alias("approx_count"))
     return merged.orderBy(F.desc("approx_count"), F.asc("game_name")).limit(k)
+
+
+# Dyadic levels of day blocks: 2**22 days cover every valid calendar date.
+LEVELS = 22
+# Titles kept per day block as candidates for a request's top list.
+CANDIDATE_DEPTH = 50
+_EPOCH = "0001-01-01"
+
+
+def _day(col) -> Column:
+    return F.datediff(col, F.lit(_EPOCH).cast("date"))
+
+
+def _request_blocks(requests: DataFrame) -> DataFrame:
+    """Each request's day range split into maximal dyadic blocks (level, block).
+
+    At every level at most two blocks of the canonical split are fully inside
+    the range while their parent is not, so four candidates per level suffice.
+    """
+    s, e = F.col("s_day"), F.col("e_day")
+    rows = requests.select("request_id", "s_day", "e_day",
+                           F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level"))
+    size = F.expr("shiftleft(1L, level)")
+    psize = F.expr("shiftleft(1L, level + 1)")
+    lo = -F.floor(-s / size)
+    hi = F.floor((e + 1) / size) - 1
+    plo = -F.floor(-s / psize)
+    phi = F.floor((e + 1) / psize) - 1
+    rows = rows.select("request_id", "level", lo.alias("lo"), hi.alias("hi"), plo.alias("plo"),
+                       phi.alias("phi"))
+    cands = F.array_distinct(F.array(F.col("lo"), F.col("lo") + 1, F.col("hi") - 1, F.col("hi")))
+    kept = F.filter(cands, lambda b: (b >= F.col("lo")) & (b <= F.col("hi"))
+                    & ~((F.floor(b / 2) >= F.col("plo")) & (F.floor(b / 2) <= F.col("phi"))))
+    return rows.select("request_id", "level", F.explode(kept).alias("block"))
+
+
+def _block_counts(daily: DataFrame) -> DataFrame:
+    """Reviews per (title, level, block) from reviews per (title, day)."""
+    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS)))
+    per_level = daily.select("game_name", "day", "n", levels.alias("level"))
+    return (per_level.withColumn("block", F.expr("shiftright(CAST(day AS BIGINT), level)"))
+            .groupBy("game_name", "level", "block").agg(F.sum("n").alias("n")))
+
+
+def _top_by_request(counts: DataFrame, top: int) -> DataFrame:
+    order = Window.partitionBy("request_id").orderBy(F.desc("count"), F.asc("game_name"))
+    return (counts.withColumn("position", F.row_number().over(order))
+            .where(F.col("position") <= top)
+            .select("request_id", F.col("position").cast("int"), "game_name",
+                    F.col("count").cast("bigint")))
+
+
+def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
+                         depth: int = CANDIDATE_DEPTH) -> DataFrame:
+    """The ``top`` most reviewed games in each request's date range, exactly.
+
+    ``requests`` has ``request_id``, ``start`` and ``end`` dates (valid,
+    start <= end).  Review counts are rolled up into dyadic day blocks, so any
+    range is a union of at most two blocks per level.  Candidates for a
+    request are the ``depth`` most reviewed titles of each of its blocks; a
+    title outside every list has at most the sum of the blocks' ``depth``-th
+    counts, so when the request's ``top``-th candidate count is above that
+    bound its list is exact.  Requests failing the bound are answered over
+    all titles of their blocks.  No request is paired with every title up
+    front, and no limit is placed on the titles a failing request considers.
+    """
+    dated = with_review_date(reviews.select("game_name", "date")).where(F.col("review_date").isNotNull())
+    daily = (dated.groupBy("game_name", _day("review_date").alias("day"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    blocks_counts = _block_counts(daily)
+    req = requests.select("request_id", _day("start").alias("s_day"), _day("end").alias("e_day"))
+    req_blocks = _request_blocks(req)
+    ranked = blocks_counts.withColumn(
+        "r", F.row_number().over(Window.partitionBy("level", "block")
+                                 .orderBy(F.desc("n"), F.asc("game_name"))))
+    lists = ranked.where(F.col("r") <= depth)
+    bounds = (lists.groupBy("level", "block")
+              .agg(F.max("r").alias("listed"), F.min("n").alias("last"))
+              .select("level", "block",
+                      F.when(F.col("listed") >= depth, F.col("last")).otherwise(0).alias("bound")))
+    tau = (req_blocks.join(bounds, ["level", "block"], "left")
+           .groupBy("request_id").agg(F.sum(F.coalesce("bound", F.lit(0))).alias("tau")))
+    cands = (req_blocks.join(lists.select("level", "block", "game_name"), ["level", "block"])
+             .select("request_id", "game_name").distinct())
+    cand_counts = (cands.join(req_blocks, "request_id")
+                   .join(blocks_counts, ["game_name", "level", "block"])
+                   .groupBy("request_id", "game_name").agg(F.sum("n").alias("count")))
+    top_cands = _top_by_request(cand_counts, top)
+    status = (top_cands.groupBy("request_id")
+              .agg(F.count(F.lit(1)).alias("listed"), F.min("count").alias("last"))
+              .join(tau, "request_id", "right")
+              .select("request_id",
+                      ((F.col("tau") == 0) | ((F.col("listed") >= top) & (F.col("last") > F.col("tau"))))
+                      .alias("exact")))
+    exact_ids = status.where(F.col("exact")).select("request_id")
+    open_ids = status.where(~F.col("exact")).select("request_id")
+    settled = top_cands.join(exact_ids, "request_id", "left_semi")
+    rest_counts = (req_blocks.join(open_ids, "request_id", "left_semi")
+                   .join(blocks_counts, ["level", "block"])
+                   .groupBy("request_id", "game_name").agg(F.sum("n").alias("count")))
+    return settled.unionByName(_top_by_request(rest_counts, top))
