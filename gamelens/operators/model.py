@@ -167,12 +167,14 @@ def score_reviews(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = (
     """Score every row with text: ``margin`` (w.x + b), ``prediction`` and its label text.
 
     The text is cleaned first, as in training; a label column is not needed.
+    Keeping ``review`` keeps the cleaned text.
     Scoring is a row-by-row transform with no shuffle, so it scales with the
     input partitions.
     """
     svc = next(s for s in model.stages if isinstance(s, LinearSVCModel))
     threshold = svc.getThreshold()
-    rows = df.where(F.col("review").isNotNull()).select(*keep, model_text("review").alias("review"))
+    others = [c for c in keep if c != "review"]
+    rows = df.where(F.col("review").isNotNull()).select(*others, model_text("review").alias("review"))
     scored = model.transform(rows)
     return (scored.select(*keep, margin().alias("margin"))
             .withColumn("prediction", F.when(F.col("margin") > F.lit(threshold), 1.0).otherwise(0.0))
