@@ -38,7 +38,7 @@ MAX_ITER_GRID = (10, 15)
 THRESHOLD = 0.0001
 TOL = 1e-6
 TUNE_TRAIN_RATIO = 0.8
-TUNE_PARALLELISM = 2
+TUNE_PARALLELISM = 4
 TUNE_SEED = 42
 
 

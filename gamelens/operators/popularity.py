@@ -26,23 +26,25 @@ def popular_games(reviews: DataFrame, start: str | dt.date, end: str | dt.date)
 def _heavy_hitters(capacity: int):
     """Per-partition frequent-items summary with at most ``capacity`` counters.
 
-    Exact counts of the partition are reduced by the (capacity+1)-th largest
-    count, which keeps at most ``capacity`` titles and undercounts each by no
-    more than n/(capacity+1) for a partition of n rows.  Summaries merge by
-    adding counts, so the error over the whole table stays below N/(capacity+1).
+    Each Arrow batch's title counts are added to the summary; whenever it
+    holds more than ``capacity`` titles, every count is reduced by the
+    (capacity+1)-th largest and titles left at zero are dropped.  Memory
+    stays at ``capacity`` titles plus one batch, each count is short of the
+    exact one by at most n/(capacity+1) for a partition of n rows, and
+    summaries of different partitions merge by adding counts, keeping the
+    error over the whole table below N/(capacity+1).
     """
     def summarize(batches):
-        totals: dict[str, int] = {}
+        summary = pd.Series(dtype="int64")
         for pdf in batches:
-            for name, n in pdf["game_name"].value_counts(dropna=False).items():
-                totals[name] = totals.get(name, 0) + int(n)
-        if not totals:
-            return
-        counts = pd.Series(totals, dtype="int64")
-        if len(counts) > capacity:
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"game_name": counts.index.astype(object), "approx_count": counts.values})
+            counts = pdf["game_name"].value_counts(dropna=False)
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        if len(summary):
+            yield pd.DataFrame({"game_name": summary.index.astype(object),
+                                "approx_count": summary.values.astype("int64")})
     return summarize
 
 
@@ -151,8 +153,9 @@ def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
               .agg(F.count(F.lit(1)).alias("listed"), F.min("count").alias("last"))
               .join(tau, "request_id", "right")
               .select("request_id",
-                      ((F.col("tau") == 0) | ((F.col("listed") >= top) & (F.col("last") > F.col("tau"))))
-                      .alias("exact")))
+                      F.coalesce((F.col("tau") == 0)
+                                 | ((F.col("listed") >= top) & (F.col("last") > F.col("tau"))),
+                                 F.lit(False)).alias("exact")))
     exact_ids = status.where(F.col("exact")).select("request_id")
     open_ids = status.where(~F.col("exact")).select("request_id")
     settled = top_cands.join(exact_ids, "request_id", "left_semi")

@@ -61,19 +61,44 @@ TABLE_SCHEMAS = {
 }
 
 
+# Tables whose rows carry per-row text and date work (cleaning, parsing,
+# tokenizing, scoring).
+ROW_HEAVY_TABLES = ("game_reviews", "review_submissions")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input has fewer splits than cores.
+
+    A Parquet file with one row group is read by one task; for row-heavy
+    work that leaves all but one core idle.  Large inputs already have many
+    more splits than cores and are returned unchanged, with no shuffle.  The
+    round-robin spread is deterministic, so a lost task recomputes the same
+    rows, and filters and column pruning still reach the scan below it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
-               columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+               columns: list[str] | tuple[str, ...] | None = None,
+               spread_rows: bool | None = None) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared columns, by name.
 
     Only the requested columns reach the Parquet scan, so later filters and
-    projections are pushed into it.
+    projections are pushed into it.  Review and submission tables are spread
+    over all cores when they arrive in too few splits (see ``spread``).
     """
     schema = TABLE_SCHEMAS[name]
     df = spark.read.parquet(table_path(folder, name))
     wanted = list(columns) if columns is not None else schema.fieldNames()
     fields = {f.name: f.dataType for f in schema.fields}
-    return df.select([df[c].cast(fields[c]).alias(c) if c in fields else df[c] for c in wanted])
+    out = df.select([df[c].cast(fields[c]).alias(c) if c in fields else df[c] for c in wanted])
+    if spread_rows is None:
+        spread_rows = name in ROW_HEAVY_TABLES
+    return spread(out) if spread_rows else out

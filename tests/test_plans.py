@@ -25,7 +25,17 @@ def test_search_cleaning_and_scoring_run_without_python_or_shuffle(spark, sf001)
                                                  keep=("review_id",))))
     for p in plans:
         assert not any(n in p for n in PYTHON_NODES), p
-        assert "Exchange" not in p, p
+        assert "hashpartitioning" not in p and "rangepartitioning" not in p, p
+
+
+def test_many_split_inputs_are_not_spread(spark, sf001, tmp_dir):
+    from gamelens.sources.tables import spread
+    reviews = read_table(spark, sf001, "game_reviews", spread_rows=False)
+    reviews.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(f"{tmp_dir}/r")
+    many = spark.read.parquet(f"{tmp_dir}/r")
+    assert "Exchange" not in plan_of(text.prepare_reviews_frame(spread(many)))
+    one = read_table(spark, sf001, "game_reviews")
+    assert one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
