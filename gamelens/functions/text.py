@@ -28,15 +28,20 @@ CONTRACTIONS = (
 )
 
 # A contraction only counts when no ASCII word character touches it.
-_BEFORE = "(?<![A-Za-z0-9_])"
-_AFTER = "(?![A-Za-z0-9_])"
+_WORD_CHAR = "[A-Za-z0-9_]"
 # Everything but ASCII letters, digits, underscore and ASCII whitespace
 # (space, tab, line feed, vertical tab, form feed, carriage return).
-STRIP_PATTERN = "[^A-Za-z0-9_ \\t\\n\\x0B\\f\\r]"
+STRIP_PATTERN = "[^A-Za-z0-9_ \\t\\n\\x0B\\f\\r]+"
 
 
 def contraction_pattern(word: str) -> str:
-    return _BEFORE + word + _AFTER
+    """The word, with no ASCII word character directly before or after it.
+
+    The pattern starts with the literal word so that the regex engine can
+    scan for it quickly; the check of the character before the word is a
+    lookbehind placed after it, reaching back over the word's own length.
+    """
+    return f"{word}(?<!{_WORD_CHAR}[\\s\\S]{{{len(word)}}})(?!{_WORD_CHAR})"
 
 
 def _as_col(col: Column | str) -> Column:

@@ -112,16 +112,17 @@ def featurize_reviews(reviews: DataFrame, num_features: int = DEFAULT_NUM_FEATUR
 def term_counts_by_label(words: DataFrame) -> DataFrame:
     """Per (recommendation, term): rows holding the term and its total appearances.
 
-    Each row's words are sorted so that a term's first appearance in the row
-    is where it differs from its predecessor; one pass with map-side partial
-    aggregation then gives both counts.
+    Each row's words are sorted, so a term's first appearance in the row is
+    where it differs from its predecessor; the flag is set before exploding,
+    so exploded rows stay small.  One pass with map-side partial aggregation
+    gives both counts.
     """
     ordered = words.select("recommendation", F.array_sort("words").alias("_sorted"))
-    tokens = ordered.select("recommendation", "_sorted",
-                            F.posexplode("_sorted").alias("_pos", "term"))
-    first = (F.col("_pos") == 0) | (F.element_at("_sorted", F.col("_pos")) != F.col("term"))
-    return tokens.groupBy("recommendation", "term").agg(
-        F.count_if(first).alias("reviews"), F.count(F.lit(1)).alias("occurrences"))
+    flagged = F.transform("_sorted", lambda t, i: F.struct(
+        t.alias("term"), ((i == 0) | (F.element_at("_sorted", i) != t)).alias("first")))
+    tokens = ordered.select("recommendation", F.explode(flagged).alias("t"))
+    return tokens.groupBy("recommendation", F.col("t.term").alias("term")).agg(
+        F.count_if(F.col("t.first")).alias("reviews"), F.count(F.lit(1)).alias("occurrences"))
 
 
 def index_labels(reviews: DataFrame) -> DataFrame:
