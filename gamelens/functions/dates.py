@@ -30,11 +30,28 @@ DEFAULT_YEAR = 2024
 
 ALL_PATTERNS = DATE_PATTERNS + YEARLESS_PATTERNS
 
+# The shape of text each format can read.  A string is only handed to the
+# date parser of a format whose shape it has, which spares the parser's
+# failure path on the other formats; the parser still checks month names
+# and impossible days.
+PATTERN_SHAPES = {
+    "MMMM d, yyyy": r"^[A-Za-z]+ \d{1,2}, \d{4}$",
+    "MMMM d yyyy": r"^[A-Za-z]+ \d{1,2} \d{4}$",
+    "yyyy MM dd": r"^\d{4} \d{2} \d{2}$",
+    "d MM yyyy": r"^\d{1,2} \d{2} \d{4}$",
+    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
+    "d MMMM, yyyy": r"^\d{1,2} [A-Za-z]+, \d{4}$",
+    "d MMMM": r"^\d{1,2} [A-Za-z]+$",
+    "MMMM d": r"^[A-Za-z]+ \d{1,2}$",
+}
+
 
 def _parse_with(col: Column, pattern: str, default_year: int) -> Column:
     if pattern in YEARLESS_PATTERNS:
-        return F.try_to_date(F.concat(col, F.lit(f" {default_year}")), f"{pattern} yyyy")
-    return F.try_to_date(col, pattern)
+        parsed = F.try_to_date(F.concat(col, F.lit(f" {default_year}")), f"{pattern} yyyy")
+    else:
+        parsed = F.try_to_date(col, pattern)
+    return F.when(col.rlike(PATTERN_SHAPES[pattern]), parsed)
 
 
 def parse_review_date(col: Column | str, default_year: int = DEFAULT_YEAR) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.operators.reviews import review_counts, reviews_between, with_review_date
+from gamelens.session import checkpointed
 
 
 def popular_games(reviews: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
@@ -126,13 +127,15 @@ def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
     bound its list is exact.  Requests failing the bound are answered over
     all titles of their blocks.  No request is paired with every title up
     front, and no limit is placed on the titles a failing request considers.
+    The block counts and the requests' blocks are checkpointed because
+    every later step reads them.
     """
     dated = with_review_date(reviews.select("game_name", "date")).where(F.col("review_date").isNotNull())
     daily = (dated.groupBy("game_name", _day("review_date").alias("day"))
              .agg(F.count(F.lit(1)).alias("n")))
-    blocks_counts = _block_counts(daily)
+    blocks_counts = checkpointed(_block_counts(daily))
     req = requests.select("request_id", _day("start").alias("s_day"), _day("end").alias("e_day"))
-    req_blocks = _request_blocks(req)
+    req_blocks = checkpointed(_request_blocks(req))
     ranked = blocks_counts.withColumn(
         "r", F.row_number().over(Window.partitionBy("level", "block")
                                  .orderBy(F.desc("n"), F.asc("game_name"))))

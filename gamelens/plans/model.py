@@ -33,12 +33,21 @@ class TrainedModel:
 
 
 _TRAINED: dict[tuple[str, str], TrainedModel] = {}
+_CLEANED: dict[tuple[str, str], str] = {}
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, folder.rstrip("/")
 
 
+def cleaned_table(spark: SparkSession, folder: str) -> str:
+    """The session's cleaned review table for ``folder``, written on first use."""
+    key = _key(spark, folder)
+    if key not in _CLEANED:
+        _CLEANED[key] = prepare_review_table(spark, folder)
+    return _CLEANED[key]
+
+
 def split_cleaned(spark: SparkSession, cleaned_dir: str) -> DataFrame:
     """Cleaned rows with a known label, with ``label``, ``class_weight`` and ``split``."""
     rows = read_stored_reviews(spark, cleaned_dir).where(F.col("recommendation").isin(*KNOWN_LABELS))
@@ -59,7 +68,7 @@ def trained_model(spark: SparkSession, folder: str) -> TrainedModel:
     """The session's tuned model for the reviews in ``folder``, training it on first use."""
     key = _key(spark, folder)
     if key not in _TRAINED:
-        cleaned = prepare_review_table(spark, folder)
+        cleaned = cleaned_table(spark, folder)
         base = new_run_dir(spark, "sentiment-model")
         model_dir, tuning_dir = f"{base}/model", f"{base}/tuning"
         result = train_sentiment_model(spark, cleaned, model_dir, tuning_dir)
@@ -104,7 +113,7 @@ def train_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
 def train_classifier(spark: SparkSession, folder: str,
                      setting: ops.Setting = ops.Setting()) -> DataFrame:
     """Fit one fixed setting on the training side; held-out ROC area and balanced accuracy."""
-    cleaned = prepare_review_table(spark, folder)
+    cleaned = cleaned_table(spark, folder)
     train = split_cleaned(spark, cleaned).where(F.col("split") == "train")
     model = ops.train_classifier(train.select("review", "recommendation"), setting)
     return evaluate_split(spark, model, cleaned).select("n_train", "n_test", "auc",

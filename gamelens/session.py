@@ -65,3 +65,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(os.path.dirname(path.removeprefix("file:")), exist_ok=True)
     return path
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Used where several branches of one job read the same intermediate
+    result; a lost executor then re-reads the written rows instead of
+    recomputing them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
