@@ -63,6 +63,22 @@ def game_recommendation_rate(reviews: DataFrame) -> DataFrame:
                               (F.col("recommended") + F.col("not_recommended")).cast("double")))
 
 
+def monthly_recommendation_rate(reviews: DataFrame) -> DataFrame:
+    """Per game and posting month: reviews, the two stated labels and the recommending share.
+
+    Rows with an unreadable date are left out; other labels and NULL count
+    only in ``reviews``.
+    """
+    dated = with_review_date(reviews).where(F.col("review_date").isNotNull())
+    counts = dated.groupBy("game_name", F.trunc("review_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("recommendation") == RECOMMENDED).alias("recommended"),
+        F.count_if(F.col("recommendation") == NOT_RECOMMENDED).alias("not_recommended"))
+    return counts.withColumn(
+        "share", F.try_divide(F.col("recommended").cast("double"),
+                              (F.col("recommended") + F.col("not_recommended")).cast("double")))
+
+
 def date_parse_report(reviews: DataFrame) -> DataFrame:
     """Rows read by each accepted date format, plus ``unparsed`` and ``null``.
 

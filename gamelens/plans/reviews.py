@@ -57,6 +57,12 @@ def game_recommendation_rate(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "game_reviews", ["game_name", "recommendation"]))
 
 
+def monthly_recommendation_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment trend: per game and month, reviews and the share that recommend it."""
+    return ops.monthly_recommendation_rate(
+        read_table(spark, folder, "game_reviews", ["game_name", "date", "recommendation"]))
+
+
 def drop_null_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return ops.drop_null_reviews(read_table(spark, folder, "game_reviews"))
 
