@@ -8,6 +8,7 @@ extra columns in any order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REVIEWS_SCHEMA = T.StructType([
@@ -73,12 +74,16 @@ def spread(df: DataFrame) -> DataFrame:
     work that leaves all but one core idle.  Large inputs already have many
     more splits than cores and are returned unchanged, with no shuffle.  The
     round-robin spread is deterministic, so a lost task recomputes the same
-    rows, and filters and column pruning still reach the scan below it.
+    rows; column pruning still reaches the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    # An always-true test on the partition id is not deterministic, so the
+    # optimizer neither merges later filters into it nor moves them past it:
+    # costly filters (date parsing, text tests) stay after the spread instead
+    # of running in the single reading task.
+    return df.repartition(cores).where(F.spark_partition_id() >= 0)
 
 
 def table_path(folder: str, name: str) -> str:

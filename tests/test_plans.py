@@ -38,17 +38,28 @@ def test_many_split_inputs_are_not_spread(spark, sf001, tmp_dir):
     assert one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
-def test_filters_and_columns_reach_the_scan(spark, sf001):
+def test_filters_and_columns_reach_the_scan(spark, sf001, tmp_dir):
     p = plan_of(catalog.keyword_search(spark, sf001, "co-op"))
     assert "PushedFilters: [Or(" in p or "StringContains" in p
-    counts = plan_of(reviews.review_counts(spark, sf001))
+    # A review table in many splits, as at scale, is read without a spread.
+    cores = spark.sparkContext.defaultParallelism
+    read_table(spark, sf001, "game_reviews", spread_rows=False).repartition(cores * 2) \
+        .write.parquet(f"{tmp_dir}/game_reviews.parquet")
+    counts = plan_of(reviews.review_counts(spark, tmp_dir))
     assert "ReadSchema: struct<game_name:string>" in counts
-    popular = plan_of(reviews.popular_games(spark, sf001))
+    popular = plan_of(reviews.popular_games(spark, tmp_dir))
     assert "ReadSchema: struct<game_name:string,date:string>" in popular
-    dist = plan_of(reviews.class_distribution(spark, sf001))
+    assert "RoundRobinPartitioning" not in popular
+    dist = plan_of(reviews.class_distribution(spark, tmp_dir))
     assert "IsNotNull(review)" in dist
 
 
+def test_costly_filters_run_after_the_spread(spark, sf001):
+    p = plan_of(reviews.popular_games(spark, sf001))
+    spread_at = p.index("RoundRobinPartitioning")
+    assert "gettimestamp" in p[:spread_at]
+
+
 def test_popularity_aggregates_map_side(spark, sf001):
     p = plan_of(reviews.popular_games(spark, sf001))
     assert p.count("HashAggregate") >= 2 or "partial_count" in p
