@@ -8,7 +8,6 @@ import struct
 from collections import Counter
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import functions as F
 
 from gamelens.operators import features as ops
 from gamelens.plans import features as jobs

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVCModel
 from pyspark.ml.feature import HashingTF

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from gamelens.operators import model as model_ops
 from gamelens.plans import catalog, reviews, text

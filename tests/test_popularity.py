@@ -6,7 +6,6 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from gamelens.functions.dates import parse_review_date
 from gamelens.operators import popularity
