@@ -51,3 +51,31 @@ def test_late_rows_and_on_time_counts_add_up(spark, sf0001, tmp_dir):
     streams.late_quarantine_stream(spark, src, counts, late, f"{tmp_dir}/cp").awaitTermination()
     on_time = streams.read_daily_counts(spark, counts).agg(F.sum("count")).first()[0] or 0
     assert on_time + spark.read.parquet(late).count() == reviews.count()
+
+
+def test_streamed_scores_equal_batch_scores(spark, sf0001, tmp_dir):
+    from gamelens.operators import model as model_ops
+    # Made-up training reviews for a small model.
+    rows = [("great fun", "Recommended"), ("awful bugs", "Not Recommended")] * 10
+    model = model_ops.train_classifier(spark.createDataFrame(rows, "review string, recommendation string"),
+                                       model_ops.Setting(max_iter=5))
+    subs = read_table(spark, sf0001, "review_submissions")
+    src = f"{tmp_dir}/subs"
+    subs.coalesce(1).write.parquet(src)
+    streams.score_submissions_stream(spark, model, src, f"{tmp_dir}/out", f"{tmp_dir}/cp").awaitTermination()
+    streamed = Counter((r.submission_id, r.margin) for r in spark.read.parquet(f"{tmp_dir}/out").collect())
+    batch = Counter((r.submission_id, r.margin)
+                    for r in model_ops.score_reviews(model, subs, keep=("submission_id",)).collect())
+    assert streamed == batch
+
+
+def test_watermark_only_drops_rows(spark, sf0001, tmp_dir):
+    from gamelens.operators.reviews import with_review_date
+    reviews = read_table(spark, sf0001, "game_reviews")
+    src = f"{tmp_dir}/src"
+    _arrive(reviews, src, 4)
+    streams.watermarked_daily_counts_stream(spark, src, f"{tmp_dir}/out", f"{tmp_dir}/cp").awaitTermination()
+    got = {(r.game_name, r.review_date): r["count"] for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
+    exact = {(r.game_name, r.review_date): r["count"] for r in with_review_date(reviews)
+             .where(F.col("review_date").isNotNull()).groupBy("game_name", "review_date").count().collect()}
+    assert got and all(0 < n <= exact[k] for k, n in got.items())
