@@ -75,7 +75,7 @@ def _day(col) -> Column:
     return F.datediff(col, F.lit(_EPOCH).cast("date"))
 
 
-def _request_blocks(requests: DataFrame) -> DataFrame:
+def _request_blocks(requests: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Each request's day range split into maximal dyadic blocks (level, block).
 
     At every level at most two blocks of the canonical split are fully inside
@@ -83,7 +83,7 @@ def _request_blocks(requests: DataFrame) -> DataFrame:
     """
     s, e = F.col("s_day"), F.col("e_day")
     rows = requests.select("request_id", "s_day", "e_day",
-                           F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level"))
+                           F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"))
     size = F.expr("shiftleft(1L, level)")
     psize = F.expr("shiftleft(1L, level + 1)")
     lo = -F.floor(-s / size)
@@ -98,9 +98,9 @@ def _request_blocks(requests: DataFrame) -> DataFrame:
     return rows.select("request_id", "level", F.explode(kept).alias("block"))
 
 
-def _block_counts(daily: DataFrame) -> DataFrame:
+def _block_counts(daily: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Reviews per (title, level, block) from reviews per (title, day)."""
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS)))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(levels)))
     per_level = daily.select("game_name", "day", "n", levels.alias("level"))
     return (per_level.withColumn("block", F.expr("shiftright(CAST(day AS BIGINT), level)"))
             .groupBy("game_name", "level", "block").agg(F.sum("n").alias("n")))
@@ -127,15 +127,26 @@ def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
     bound its list is exact.  Requests failing the bound are answered over
     all titles of their blocks.  No request is paired with every title up
     front, and no limit is placed on the titles a failing request considers.
-    The block counts and the requests' blocks are checkpointed because
-    every later step reads them.
+    The daily counts, the block counts and the requests' blocks are
+    checkpointed because every later step reads them.
     """
     dated = with_review_date(reviews.select("game_name", "date")).where(F.col("review_date").isNotNull())
-    daily = (dated.groupBy("game_name", _day("review_date").alias("day"))
-             .agg(F.count(F.lit(1)).alias("n")))
-    blocks_counts = checkpointed(_block_counts(daily))
-    req = requests.select("request_id", _day("start").alias("s_day"), _day("end").alias("e_day"))
-    req_blocks = checkpointed(_request_blocks(req))
+    daily = checkpointed(dated.groupBy("game_name", _day("review_date").alias("day"))
+                         .agg(F.count(F.lit(1)).alias("n")))
+    # Days are counted from the first day holding a review, and only as many
+    # levels as the reviewed days span are built; request ranges are clipped
+    # to that span, which leaves every count unchanged.
+    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    first_day = span["lo"] if span["lo"] is not None else 0
+    last_day = span["hi"] if span["hi"] is not None else 0
+    levels = max(1, (last_day - first_day + 1).bit_length())
+    daily = daily.withColumn("day", F.col("day") - F.lit(first_day))
+    blocks_counts = checkpointed(_block_counts(daily, levels))
+    req = requests.select(
+        "request_id",
+        (F.greatest(_day("start"), F.lit(first_day)) - F.lit(first_day)).alias("s_day"),
+        (F.least(_day("end"), F.lit(last_day)) - F.lit(first_day)).alias("e_day"))
+    req_blocks = checkpointed(_request_blocks(req.where(F.col("s_day") <= F.col("e_day")), levels))
     ranked = blocks_counts.withColumn(
         "r", F.row_number().over(Window.partitionBy("level", "block")
                                  .orderBy(F.desc("n"), F.asc("game_name"))))
