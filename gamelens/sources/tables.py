@@ -65,10 +65,12 @@ TABLE_SCHEMAS = {
 # Tables whose rows carry per-row text and date work (cleaning, parsing,
 # tokenizing, scoring).
 ROW_HEAVY_TABLES = ("game_reviews", "review_submissions")
+# At most this many partitions per input split after spreading.
+SPREAD_FACTOR = 8
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the input has fewer splits than cores.
+    """Spread rows over more cores when the input has fewer splits than cores.
 
     A Parquet file with one row group is read by one task; for row-heavy
     work that leaves all but one core idle.  Large inputs already have many
@@ -77,13 +79,17 @@ def spread(df: DataFrame) -> DataFrame:
     rows; column pruning still reaches the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
         return df
+    # A split holds at most one row group, so a few times the splits is
+    # enough; a small table on a large cluster is not cut into slivers.
+    target = min(cores, SPREAD_FACTOR * splits)
     # An always-true test on the partition id is not deterministic, so the
     # optimizer neither merges later filters into it nor moves them past it:
     # costly filters (date parsing, text tests) stay after the spread instead
     # of running in the single reading task.
-    return df.repartition(cores).where(F.spark_partition_id() >= 0)
+    return df.repartition(target).where(F.spark_partition_id() >= 0)
 
 
 def table_path(folder: str, name: str) -> str:
