@@ -102,6 +102,7 @@ def tune_classifier(cleaned: DataFrame, grid=GRID, train_ratio: float = TUNE_TRA
     text = Pipeline(stages=text_stages()).fit(rows)
     tokens = text.transform(rows).select("words", "label", "class_weight").cache()
     try:
+        fit_input = _sized_for_parallel_fits(tokens, parallelism)
         htf = HashingTF(inputCol="words", outputCol="features")
         est = LinearSVC(featuresCol="features", labelCol="label", weightCol="class_weight",
                         threshold=THRESHOLD, tol=TOL, standardization=True)
@@ -115,13 +116,32 @@ def tune_classifier(cleaned: DataFrame, grid=GRID, train_ratio: float = TUNE_TRA
         tvs = TrainValidationSplit(estimator=Pipeline(stages=[htf, est]), estimatorParamMaps=maps,
                                    evaluator=evaluator, trainRatio=train_ratio,
                                    parallelism=parallelism, seed=seed)
-        fitted = tvs.fit(tokens)
+        fitted = tvs.fit(fit_input)
     finally:
         tokens.unpersist()
     best = PipelineModel(stages=list(text.stages) + list(fitted.bestModel.stages))
     return TuningResult(best, list(grid), [float(m) for m in fitted.validationMetrics])
 
 
+# Rows per partition below which the fits of a tuning run use fewer partitions.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def _sized_for_parallel_fits(tokens: DataFrame, parallelism: int) -> DataFrame:
+    """The cached training rows in as many partitions as the concurrent fits can use.
+
+    Every SVM iteration is a job over all partitions, so small partitions
+    cost more in scheduling than in work.  Partitions are merged (without a
+    shuffle) down to the cores each concurrent fit gets, but never below one
+    partition per ``ROWS_PER_FIT_PARTITION`` rows; large inputs keep theirs.
+    """
+    rows = tokens.count()
+    current = tokens.rdd.getNumPartitions()
+    cores = tokens.sparkSession.sparkContext.defaultParallelism
+    target = max(1, cores // max(1, parallelism), -(-rows // ROWS_PER_FIT_PARTITION))
+    return tokens.coalesce(target) if target < current else tokens
+
+
 def tuning_table(spark, result: TuningResult) -> DataFrame:
     """One row per tried setting with its validation ROC area."""
     schema = T.StructType([
