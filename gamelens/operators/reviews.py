@@ -79,6 +79,20 @@ def monthly_recommendation_rate(reviews: DataFrame) -> DataFrame:
                               (F.col("recommended") + F.col("not_recommended")).cast("double")))
 
 
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer handle: reviews, distinct games and first and last readable posting date.
+
+    Rows without a handle are left out; repeats count as reviews.  Dates
+    that cannot be read do not count towards the first and last date.
+    """
+    dated = with_review_date(reviews).where(F.col("username").isNotNull())
+    return dated.groupBy("username").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.countDistinct("game_name").alias("games"),
+        F.min("review_date").alias("first_review"),
+        F.max("review_date").alias("last_review"))
+
+
 def date_parse_report(reviews: DataFrame) -> DataFrame:
     """Rows read by each accepted date format, plus ``unparsed`` and ``null``.
 

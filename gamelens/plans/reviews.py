@@ -63,6 +63,11 @@ def monthly_recommendation_rate(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "game_reviews", ["game_name", "date", "recommendation"]))
 
 
+def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """How active each reviewer handle is: reviews, games and posting span."""
+    return ops.reviewer_activity(read_table(spark, folder, "game_reviews", ["username", "game_name", "date"]))
+
+
 def drop_null_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return ops.drop_null_reviews(read_table(spark, folder, "game_reviews"))
 
