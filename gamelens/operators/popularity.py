@@ -127,8 +127,9 @@ def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
     bound its list is exact.  Requests failing the bound are answered over
     all titles of their blocks.  No request is paired with every title up
     front, and no limit is placed on the titles a failing request considers.
-    The daily counts, the block counts and the requests' blocks are
-    checkpointed because every later step reads them.
+    The daily counts, the block counts, the requests' blocks and the
+    candidates' top lists are checkpointed because several later steps read
+    them.
     """
     dated = with_review_date(reviews.select("game_name", "date")).where(F.col("review_date").isNotNull())
     daily = checkpointed(dated.groupBy("game_name", _day("review_date").alias("day"))
@@ -162,7 +163,7 @@ def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
     cand_counts = (cands.join(req_blocks, "request_id")
                    .join(blocks_counts, ["game_name", "level", "block"])
                    .groupBy("request_id", "game_name").agg(F.sum("n").alias("count")))
-    top_cands = _top_by_request(cand_counts, top)
+    top_cands = checkpointed(_top_by_request(cand_counts, top))
     status = (top_cands.groupBy("request_id")
               .agg(F.count(F.lit(1)).alias("listed"), F.min("count").alias("last"))
               .join(tau, "request_id", "right")
