@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.operators.reviews import review_counts, reviews_between, with_review_date
-from gamelens.session import checkpointed
+from gamelens.session import materialized
 
 
 def popular_games(reviews: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
@@ -128,12 +128,12 @@ def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
     all titles of their blocks.  No request is paired with every title up
     front, and no limit is placed on the titles a failing request considers.
     The daily counts, the block counts, the requests' blocks and the
-    candidates' top lists are checkpointed because several later steps read
-    them.
+    candidates' top lists are written as tables in the shared folder because
+    several later steps read them.
     """
     dated = with_review_date(reviews.select("game_name", "date")).where(F.col("review_date").isNotNull())
-    daily = checkpointed(dated.groupBy("game_name", _day("review_date").alias("day"))
-                         .agg(F.count(F.lit(1)).alias("n")))
+    daily = materialized(dated.groupBy("game_name", _day("review_date").alias("day"))
+                         .agg(F.count(F.lit(1)).alias("n")), "daily-counts")
     # Days are counted from the first day holding a review, and only as many
     # levels as the reviewed days span are built; request ranges are clipped
     # to that span, which leaves every count unchanged.
@@ -142,12 +142,13 @@ def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
     last_day = span["hi"] if span["hi"] is not None else 0
     levels = max(1, (last_day - first_day + 1).bit_length())
     daily = daily.withColumn("day", F.col("day") - F.lit(first_day))
-    blocks_counts = checkpointed(_block_counts(daily, levels))
+    blocks_counts = materialized(_block_counts(daily, levels), "block-counts")
     req = requests.select(
         "request_id",
         (F.greatest(_day("start"), F.lit(first_day)) - F.lit(first_day)).alias("s_day"),
         (F.least(_day("end"), F.lit(last_day)) - F.lit(first_day)).alias("e_day"))
-    req_blocks = checkpointed(_request_blocks(req.where(F.col("s_day") <= F.col("e_day")), levels))
+    req_blocks = materialized(_request_blocks(req.where(F.col("s_day") <= F.col("e_day")), levels),
+                              "request-blocks")
     ranked = blocks_counts.withColumn(
         "r", F.row_number().over(Window.partitionBy("level", "block")
                                  .orderBy(F.desc("n"), F.asc("game_name"))))
@@ -163,7 +164,7 @@ def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
     cand_counts = (cands.join(req_blocks, "request_id")
                    .join(blocks_counts, ["game_name", "level", "block"])
                    .groupBy("request_id", "game_name").agg(F.sum("n").alias("count")))
-    top_cands = checkpointed(_top_by_request(cand_counts, top))
+    top_cands = materialized(_top_by_request(cand_counts, top), "candidate-tops")
     status = (top_cands.groupBy("request_id")
               .agg(F.count(F.lit(1)).alias("listed"), F.min("count").alias("last"))
               .join(tau, "request_id", "right")

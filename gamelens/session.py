@@ -67,12 +67,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def checkpointed(df):
-    """``df`` written to the shared checkpoint folder, with its lineage cut.
+def materialized(df, name: str = "intermediate"):
+    """``df`` written once as a table in the shared folder and read back.
 
     Used where several branches of one job read the same intermediate
-    result; a lost executor then re-reads the written rows instead of
-    recomputing them.
+    result: the branches scan the written rows instead of recomputing them,
+    and a lost executor re-reads them.  Writing a table computes ``df``
+    once (a reliable checkpoint of an unpersisted result computes it twice).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
