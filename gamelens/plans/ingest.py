@@ -85,7 +85,8 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str
     The merged rows are written to a new version folder, then a commit entry
     naming it is written; readers follow the last commit.  A batch already
     committed is skipped, and a batch interrupted before its commit is simply
-    written again, so reruns and restarts leave the same table.
+    written again, so reruns and restarts leave the same table.  Batches of
+    one table are merged one at a time, in arrival order.
     """
     log = committed_batches(spark, table)
     if any(entry["batch"] == batch_id for entry in log):
