@@ -64,9 +64,10 @@ def blocks(batches: Iterator[pa.RecordBatch], max_bytes: int, column: str = "tex
             at = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word (a run without ASCII white space), and each text's first word."""
-    inside = np.append(~SEPARATORS[data], False)
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word (a run without separator bytes), and each text's first word."""
+    inside = np.append(~separators[data], False)
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.concatenate([[False], inside[:-1]])

@@ -13,81 +13,108 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gamelens.llm.hashing import blocks, text_buffer
 
 BLOCK_BYTES = 8 << 20
+NAMES = ["shard", "decided", "keys", "counts", "hashes"]
+TYPES = [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
 PACKED = "shard long, decided boolean, keys binary, counts binary, hashes binary"
 
-Hasher = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+EARLIER_KEY, ANY_ENTRY, OTHER_KEY = "earlier key", "any entry", "other key"
 
+Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
-def _runs(values: np.ndarray) -> np.ndarray:
+
+def runs(values: np.ndarray) -> np.ndarray:
     """Indices at which a new value begins."""
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
 
 
-def _repeated(hashes: np.ndarray, keys: np.ndarray, every: bool) -> np.ndarray:
-    """For entries sorted by hash, then key: those that repeat an entry of a smaller key, or any entry."""
-    first = _runs(hashes)
-    size = np.diff(np.append(first, len(hashes)))
-    return np.repeat(size > 1, size) if every else keys != np.repeat(keys[first], size)
+def _repeated(hashes: np.ndarray, keys: np.ndarray, than: str) -> np.ndarray:
+    """For entries sorted by hash, then key: those that repeat an earlier key's, any other, or another key's entry."""
+    first = runs(hashes)
+    end = np.append(first[1:], len(hashes))
+    size = end - first
+    if than == EARLIER_KEY:
+        return keys != np.repeat(keys[first], size)
+    return np.repeat(size > 1 if than == ANY_ENTRY else keys[first] != keys[end - 1], size)
 
 
-def _pack(shards: np.ndarray, keys: np.ndarray, hashes: np.ndarray, decided: bool) -> Iterator[tuple]:
+def _packed(shards: np.ndarray, keys: np.ndarray, hashes: np.ndarray, decided: bool) -> list[tuple]:
+    """One row for each shard: its keys, how many hashes each has, and the hashes."""
     order = np.lexsort((keys, shards))
     shards, keys, hashes = shards[order], keys[order], hashes[order]
-    cuts = np.append(_runs(shards), len(shards))
+    cuts = np.append(runs(shards), len(shards))
+    rows = []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        runs = _runs(keys[a:b])
-        yield (int(shards[a]), decided, keys[a:b][runs].tobytes(),
-               np.diff(np.append(runs, b - a)).astype(np.int32).tobytes(), hashes[a:b].tobytes())
+        starts = runs(keys[a:b])
+        rows.append((int(shards[a]), decided, keys[a:b][starts].tobytes(),
+                     np.diff(np.append(starts, b - a)).astype(np.int32).tobytes(), hashes[a:b].tobytes()))
+    return rows
+
+
+def _unpacked(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    joined = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
+    return np.repeat(joined("keys", np.int64), joined("counts", np.int32)), joined("hashes", np.uint64)
+
 
+def _columns(rows: list[tuple]) -> list[pa.Array]:
+    columns = list(zip(*rows, strict=True)) or [[] for _ in NAMES]
+    return [pa.array(c, t) for c, t in zip(columns, TYPES, strict=True)]
 
-def _table(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[] for _ in names]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
+def keyed_hashes(hasher: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> Entries:
+    """Entries of a block under the ``key`` of their row."""
 
-def repeated_hashes(docs: DataFrame, hasher: Hasher, shards: int, every: bool) -> DataFrame:
-    """Per key, the hashes of its texts that another document repeats.
+    def entries(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        block = block.take(pa.array(np.argsort(block["key"].to_numpy(), kind="stable")))
+        hashes, text = hasher(*text_buffer(block["text"]))
+        return block["key"].to_numpy()[text], hashes
 
-    ``docs`` has ``key`` (long, not null) and ``text``.  With ``every`` a hash
-    counts when it occurs at least twice anywhere, else when a smaller key has
-    it too.  Returns ``key`` and ``repeated``, a list of packed uint64 arrays.
+    return entries
+
+
+def repeated_hashes(docs: DataFrame, entries: Entries, shards: int, than: str) -> DataFrame:
+    """Per key, the hashes of its texts that are found elsewhere.
+
+    ``entries`` gives the keys (long, rising) and hashes of a block of rows.
+    ``than`` says what a hash must repeat: an entry of a smaller key
+    (``EARLIER_KEY``), any other entry (``ANY_ENTRY``) or an entry of any other
+    key (``OTHER_KEY``).  Hash shards send what they find to key shards, which
+    return one row per key: ``key`` and ``repeated``, packed uint64 values in
+    which a hash can come twice.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK_BYTES):
-            block = block.take(pa.array(np.argsort(block["key"].to_numpy(), kind="stable")))
-            hashes, text = hasher(*text_buffer(block["text"]))
-            keys = block["key"].to_numpy()[text]
+            keys, hashes = entries(block)
             order = np.argsort(hashes, kind="stable")
             hashes, keys = hashes[order], keys[order]
-            known, first = _repeated(hashes, keys, every), _runs(hashes)
-            rows = list(_pack((hashes[first] >> np.uint64(20)).astype(np.int64) % shards, keys[first], hashes[first], False))
+            known, first = _repeated(hashes, keys, than), runs(hashes)
+            rows = _packed((hashes[first] >> np.uint64(20)).astype(np.int64) % shards, keys[first], hashes[first], False)
             keys, hashes = keys[known], hashes[known]
-            rows += _pack(shards + keys % shards, keys, hashes, True)
-            yield _table(rows, ["shard", "decided", "keys", "counts", "hashes"],
-                         [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()])
+            rows += _packed(shards + keys % shards, keys, hashes, True)
+            yield pa.RecordBatch.from_arrays(_columns(rows), NAMES)
 
     def settle(group: pa.Table) -> pa.Table:
-        unpack = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-        hashes = unpack("hashes", np.uint64)
-        keys = np.repeat(unpack("keys", np.int64), unpack("counts", np.int32))
+        keys, hashes = _unpacked(group)
         if not group["decided"][0].as_py():
             order = np.lexsort((keys, hashes))
             hashes, keys = hashes[order], keys[order]
-            known = _repeated(hashes, keys, every)
+            known = _repeated(hashes, keys, than)
             hashes, keys = hashes[known], keys[known]
+        return pa.Table.from_arrays(_columns(_packed(keys % shards, keys, hashes, True)), NAMES)
+
+    def gather(group: pa.Table) -> pa.Table:
+        keys, hashes = _unpacked(group)
         order = np.argsort(keys, kind="stable")
         hashes, keys = hashes[order], keys[order]
-        cuts = np.append(_runs(keys), len(keys))
+        cuts = np.append(runs(keys), len(keys))
         return pa.table({
             "key": pa.array(keys[cuts[:-1]] if len(keys) else [], pa.int64()),
             "repeated": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
 
-    return (docs.select("key", "text").mapInArrow(send, PACKED)
-            .groupBy("shard").applyInArrow(settle, "key long, repeated binary")
-            .groupBy("key").agg(F.collect_list("repeated").alias("repeated")))
+    return (docs.mapInArrow(send, PACKED)
+            .groupBy("shard").applyInArrow(settle, PACKED)
+            .groupBy("shard").applyInArrow(gather, "key long, repeated binary"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gamelens.llm import documents
 from gamelens.llm.hashing import text_buffer, window_hashes
-from gamelens.llm.repeats import repeated_hashes
+from gamelens.llm.repeats import EARLIER_KEY, keyed_hashes, repeated_hashes
 
 WINDOW = 20
 SHARD_BYTES = 12 << 20
@@ -42,19 +42,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, shard_bytes:
     """
     keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("key"))
     shards = documents.shard_count(documents.text_bytes(docs), shard_bytes)
-    repeated = repeated_hashes(keyed, lambda data, offsets: window_hashes(data, offsets, window), shards, every=False)
+    hasher = keyed_hashes(lambda data, offsets: window_hashes(data, offsets, window))
+    repeated = repeated_hashes(keyed.select("key", "text"), hasher, shards, EARLIER_KEY)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, parts in zip(*(batch[c] for c in ("doc_id", "text", "repeated")), strict=True):
+            for doc_id, text, known in zip(*(batch[c] for c in ("doc_id", "text", "repeated")), strict=True):
                 data, offsets = text_buffer(pa.array([text.as_py()], pa.string()))
                 words = data.tobytes().split()
                 hashes, _ = window_hashes(data, offsets, window)
                 again = np.ones(len(hashes), bool)
                 again[np.unique(hashes, return_index=True)[1]] = False
-                if parts.is_valid:
-                    again |= np.isin(hashes, np.frombuffer(b"".join(parts.as_py()), np.uint64))
+                if known.is_valid:
+                    again |= np.isin(hashes, np.frombuffer(known.as_py(), np.uint64))
                 edge = np.zeros(len(words) + 1, np.int64)
                 at = np.flatnonzero(again)
                 edge[at] += 1
