@@ -34,7 +34,7 @@ def runs(values: np.ndarray) -> np.ndarray:
 def _repeated(hashes: np.ndarray, keys: np.ndarray, than: str) -> np.ndarray:
     """For entries sorted by hash, then key: those that repeat an earlier key's, any other, or another key's entry."""
     first = runs(hashes)
-    end = np.append(first[1:], len(hashes))
+    end = np.append(first, len(hashes))[1:]
     size = end - first
     if than == EARLIER_KEY:
         return keys != np.repeat(keys[first], size)

@@ -11,18 +11,26 @@ LOWER[65:91] += 32
 NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def plain_words(data: np.ndarray, offsets: np.ndarray, stems: tuple[int, ...] = ()) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of the words of a block of texts, and the index of each text's first word.
+def plain_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case bytes of a block of texts, start and end of each word, and each text's first word.
 
     A word is a run of ASCII letters and digits and of all other characters,
-    with A-Z and the Latin-1 capitals in lower case.  After the array of whole words comes one for the first
-    bytes of each word for each length of ``stems``.
+    with A-Z and the Latin-1 capitals in lower case.
     """
     data = LOWER[data]
     accented = np.flatnonzero(data[:-1] == 0xC3) + 1
     capital = data[accented]
     data[accented[(capital >= 0x80) & (capital <= 0x9E) & (capital != 0x97)]] += 0x20
-    starts, ends, first = word_spans(data, offsets, NO_LETTER)
+    return data, *word_spans(data, offsets, NO_LETTER)
+
+
+def plain_words(data: np.ndarray, offsets: np.ndarray, stems: tuple[int, ...] = ()) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the words of a block of texts, and the index of each text's first word.
+
+    After the array of whole words comes one for the first bytes of each word
+    for each length of ``stems``.
+    """
+    data, starts, ends, first = plain_spans(data, offsets)
     return [span_hashes(data, starts, e) for e in (ends, *(np.minimum(ends, starts + n) for n in stems))], first
 
 
