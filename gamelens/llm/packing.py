@@ -9,7 +9,9 @@ window and is the query there, so windows are full and no token is lost.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,11 @@ from gamelens.llm.hashing import span_hashes, text_buffer, word_spans
 
 WINDOW = 4096
 END_ID = 2
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 12 << 20
 #: The most telling words of a document that make its query.
 QUERY_WORDS = 12
 K1, B = 1.2, 0.75
+PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)").fullmatch
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -39,14 +42,17 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _token_ids(tokenizer: Tokenizer, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of some words, and where each word's ids begin."""
-    raw = data.tobytes()
-    coded = tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)],
-                                        add_special_tokens=False)
-    ids = [c.ids for c in coded]
-    return (np.fromiter((i for x in ids for i in x), np.uint32),
-            np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))]))
+def _token_ids(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
+    """Ids of each word; plain ones, perhaps with a full stop or comma, go straight to the vocabulary model."""
+    marks = {m: tokenizer.encode(m, add_special_tokens=False).ids for m in ("", ".", ",")}
+    ids: list[list[int] | None] = []
+    for word in words:
+        plain = PLAIN_WORD(word)
+        ids.append([t.id for t in tokenizer.model.tokenize(plain[1].lower())] + marks[plain[2]] if plain else None)
+    rest = [k for k, x in enumerate(ids) if x is None]
+    for k, coded in zip(rest, tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False), strict=True):
+        ids[k] = coded.ids
+    return ids
 
 
 class Neighbours:
@@ -123,7 +129,8 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, shard_bytes
     piece.  Sequences are full except the last few of a shard, whose lengths
     are powers of two, so none needs padding if ``window`` is one.  Rows that share a
     ``doc_id`` are packed apart; other columns are ignored; an empty table
-    gives no rows.  The tokenizer must treat words between white space apart.
+    gives no rows.  The tokenizer must drop white space and case, and treat
+    words and full stops and commas after them apart; others are refused.
 
     Returns ``doc_id``, ``start`` (ids of the document before the piece),
     ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``,
@@ -131,14 +138,20 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, shard_bytes
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
+    probe, trial = Tokenizer.from_str(definition), ["Several", "Plain,", "words.", "it's", "42"]
+    if probe.encode(" ".join(trial), add_special_tokens=False).ids != sum(_token_ids(probe, trial), []):
+        raise ValueError(f"{tokenizer_path} does not treat words apart")
     shards = documents.shard_count(documents.text_bytes(docs), shard_bytes)
 
     def fill(group: pa.Table) -> pa.Table:
         data, offsets = text_buffer(group["text"])
         starts, ends, first = word_spans(data, offsets)
         _, sample, words = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        ids, begin = _token_ids(_tokenizer(definition), data, starts[sample], ends[sample])
-        ids, begin = np.append(ids, np.uint32(END_ID)), np.append(begin, len(ids) + 1)
+        raw = data.tobytes()
+        coded = _token_ids(_tokenizer(definition), [raw[a:b].decode() for a, b in zip(
+            starts[sample].tolist(), ends[sample].tolist(), strict=True)]) + [[END_ID]]
+        ids = np.fromiter(chain.from_iterable(coded), np.uint32)
+        begin = np.concatenate([[0], np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))])
         held = np.diff(begin)
         sizes = np.diff(np.concatenate([[0], np.cumsum(held[words])])[first]) + 1
         order = np.array(packing_order(Neighbours(words, first, len(sample)), sizes, window))
