@@ -142,6 +142,10 @@ def split_side(key: Column | str, train_ratio: float = TRAIN_RATIO, seed: int =
     A row is for training when the first 8 hex digits of md5('<seed>:' || key)
     fall below ``train_ratio`` times 2^32.
     """
+    if not 0 <= train_ratio <= 1:
+        raise ValueError(f"train_ratio must lie between 0 and 1, not {train_ratio}")
+    if train_ratio == 1:
+        return F.lit("train")
     k = F.col(key) if isinstance(key, str) else key
     bound = format(math.ceil(train_ratio * 2 ** 32), "08x")
     digest = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string"))), 1, 8)

@@ -5,8 +5,8 @@ rather than frequency order, so a model never inverts its classes when the
 label balance changes.  Text is cleaned before it reaches the pipeline, both
 when training and when scoring.
 
-Tuning tokenizes the training rows once, caches them, and lets Spark ML's
-``TrainValidationSplit`` fit the hashing and SVM stages for each setting.
+Tuning hashes the training rows once per bucket count and fits an SVM for
+each setting on a split that does not depend on partitions.
 The saved model is the full best pipeline, refitted on all training rows:
 tokenizer, stop words, hashing and SVM.
 """
@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,53 +93,27 @@ class TuningResult:
 
 def tune_classifier(cleaned: DataFrame, grid=GRID, train_ratio: float = TUNE_TRAIN_RATIO,
                     parallelism: int = TUNE_PARALLELISM, seed: int = TUNE_SEED) -> TuningResult:
-    """Pick the setting with the best validation ROC area on an inner split, then refit.
+    """Pick the setting with the best validation ROC area on an inner split, then refit on all rows.
 
-    Tokens and stop words do not depend on the grid, so they are computed
-    once and cached for all fits.
+    The split is a seeded hash of a row's words, the same on any partitioning.
+    Words are hashed and cached once per bucket count, and only the SVM is
+    fitted per setting, ``parallelism`` at a time.
     """
-    rows = training_rows(cleaned)
-    text = Pipeline(stages=text_stages()).fit(rows)
-    tokens = text.transform(rows).select("words", "label", "class_weight").cache()
-    try:
-        fit_input = _sized_for_parallel_fits(tokens, parallelism)
-        htf = HashingTF(inputCol="words", outputCol="features")
-        est = LinearSVC(featuresCol="features", labelCol="label", weightCol="class_weight",
-                        threshold=THRESHOLD, tol=TOL, standardization=True)
-        maps = []
-        for s in grid:
-            maps.append({htf.numFeatures: s.num_features, est.fitIntercept: s.fit_intercept,
-                         est.regParam: s.reg_param, est.maxIter: s.max_iter,
-                         est.threshold: s.threshold, est.tol: s.tol})
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                                  metricName="areaUnderROC", numBins=TUNING_BINS)
-        tvs = TrainValidationSplit(estimator=Pipeline(stages=[htf, est]), estimatorParamMaps=maps,
-                                   evaluator=evaluator, trainRatio=train_ratio,
-                                   parallelism=parallelism, seed=seed)
-        fitted = tvs.fit(fit_input)
-    finally:
-        tokens.unpersist()
-    best = PipelineModel(stages=list(text.stages) + list(fitted.bestModel.stages))
-    return TuningResult(best, list(grid), [float(m) for m in fitted.validationMetrics])
-
-
-# Rows per partition below which the fits of a tuning run use fewer partitions.
-ROWS_PER_FIT_PARTITION = 200_000
-
-
-def _sized_for_parallel_fits(tokens: DataFrame, parallelism: int) -> DataFrame:
-    """The cached training rows in as many partitions as the concurrent fits can use.
-
-    Every SVM iteration is a job over all partitions, so small partitions
-    cost more in scheduling than in work.  Partitions are merged (without a
-    shuffle) down to the cores each concurrent fit gets, but never below one
-    partition per ``ROWS_PER_FIT_PARTITION`` rows; large inputs keep theirs.
-    """
-    rows = tokens.count()
-    current = tokens.rdd.getNumPartitions()
-    cores = tokens.sparkSession.sparkContext.defaultParallelism
-    target = max(1, cores // max(1, parallelism), -(-rows // ROWS_PER_FIT_PARTITION))
-    return tokens.coalesce(target) if target < current else tokens
+    text = Pipeline(stages=text_stages()).fit(cleaned)
+    share = F.pmod(F.xxhash64("words", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    tokens = text.transform(training_rows(cleaned)).select("words", "label", "class_weight", (share < train_ratio).alias("fitted"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+                                              metricName="areaUnderROC", numBins=TUNING_BINS)
+    areas: dict[Setting, float] = {}
+    for buckets in dict.fromkeys(s.num_features for s in grid):
+        rows = hashing_tf(buckets).transform(tokens).drop("words").cache()
+        settings = [s for s in grid if s.num_features == buckets]
+        area = lambda s: evaluator.evaluate(svm(s).fit(rows.where("fitted")).transform(rows.where("not fitted")))
+        with ThreadPool(parallelism) as pool:
+            areas.update(zip(settings, pool.map(area, settings), strict=True))
+        rows.unpersist()
+    best = max(grid, key=areas.get)
+    return TuningResult(train_classifier(cleaned, best), list(grid), [areas[s] for s in grid])
 
 
 def tuning_table(spark, result: TuningResult) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,44 +23,18 @@ def popular_games(reviews: DataFrame, start: str | dt.date, end: str | dt.date)
     return review_counts(kept).orderBy(F.desc("count"), F.asc("game_name"))
 
 
-def _heavy_hitters(capacity: int):
-    """Per-partition frequent-items summary with at most ``capacity`` counters.
-
-    Each Arrow batch's title counts are added to the summary; whenever it
-    holds more than ``capacity`` titles, every count is reduced by the
-    (capacity+1)-th largest and titles left at zero are dropped.  Memory
-    stays at ``capacity`` titles plus one batch, each count is short of the
-    exact one by at most n/(capacity+1) for a partition of n rows, and
-    summaries of different partitions merge by adding counts, keeping the
-    error over the whole table below N/(capacity+1).
-    """
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["game_name"].value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pd.DataFrame({"game_name": summary.index.astype(object),
-                                "approx_count": summary.values.astype("int64")})
-    return summarize
-
-
 def approx_popular_games(reviews: DataFrame, start: str | dt.date, end: str | dt.date,
                          k: int = 100, max_error: float = 0.001) -> DataFrame:
     """Approximate top ``k`` games by review count in a date range, in one bounded pass.
 
-    Each partition sends at most ``ceil(1/max_error)`` titles to the shuffle
-    however many titles it holds, and every reported count is within
-    ``max_error`` times the kept rows of the exact count (it never overcounts).
+    A frequent-items sketch of bounded size per partition; every reported
+    count is within ``max_error`` times the kept rows of the exact count.
     """
-    capacity = math.ceil(1.0 / max_error)
-    kept = reviews_between(reviews.select("game_name", "date"), start, end).select("game_name")
-    summaries = kept.mapInPandas(_heavy_hitters(capacity), "game_name string, approx_count long")
-    merged = summaries.groupBy("game_name").agg(F.sum("approx_count").alias("approx_count"))
-    return merged.orderBy(F.desc("approx_count"), F.asc("game_name")).limit(k)
+    tracked = max(k, math.ceil(8 / max_error))
+    kept = reviews_between(reviews.select("game_name", "date"), start, end)
+    top = kept.agg(F.expr(f"approx_top_k(game_name, {k}, {tracked})").alias("top")).select(F.explode("top").alias("t"))
+    return (top.where("t.item is not null").select(F.col("t.item").alias("game_name"), F.col("t.count").alias("approx_count"))
+            .orderBy(F.desc("approx_count"), F.asc("game_name")))
 
 
 # Dyadic levels of day blocks: 2**22 days cover every valid calendar date.

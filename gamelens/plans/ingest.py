@@ -57,7 +57,7 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per review_id: the version with the greatest ``scraped_at``.
 
     Versions with equal id and fetch time are identical, so any of them is
-    the answer.  A hash aggregate with map-side partial aggregation.
+    the answer.  Partial aggregation drops older versions before the shuffle.
     """
     cols = rows.columns
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("scraped_at"))
@@ -69,7 +69,9 @@ def committed_batches(spark: SparkSession, table: str) -> list[dict]:
     try:
         log = (spark.read.schema("seq long, batch string, version string")
                .option("recursiveFileLookup", True).json(f"{table}/{COMMITS}"))
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [r.asDict() for r in log.orderBy("seq").collect()]
 

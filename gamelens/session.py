@@ -26,6 +26,8 @@ def build_session(app_name: str = "gamelens", master: str | None = None,
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               # Listing a table of thousands of day folders takes a task each by default.
+               .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "32")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))

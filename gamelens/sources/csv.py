@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 # Timestamps are written and read in ISO form with their UTC offset.
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A text that no field holds: with it as the null marker, an empty field reads
+# as NULL and a quoted empty field as the empty string.
+NO_TEXT = "\uffff"
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True,
@@ -30,20 +33,16 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True,
     reader = spark.read.option("header", True).option("inferSchema", infer)
     if multiline:
         reader = (reader.option("multiLine", True).option("quote", '"')
-                  .option("escape", '"'))
+                  .option("escape", '"').option("nullValue", NO_TEXT))
     df = reader.csv(path)
     return cast_by_name(df, schema) if schema is not None else df
 
 
 def cast_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, casting text to each declared type.
-
-    Empty text reads as NULL, as an empty CSV field carries no value.
-    """
+    """Select the schema's columns by name, casting text to each declared type."""
     out = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
-        c = F.when(c != "", c)
         if isinstance(field.dataType, T.TimestampType):
             c = F.try_to_timestamp(c)
         elif not isinstance(field.dataType, T.StringType):
@@ -55,13 +54,14 @@ def cast_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
 def write_csv(df: DataFrame, path: str, multiline: bool = True, mode: str = "errorifexists") -> None:
     """Write CSV that ``read_csv`` reads back unchanged.
 
-    With ``multiline=True`` every text value is quoted and inner quotes are
-    doubled; leading and trailing spaces are kept.  NULL is an empty field.
+    With ``multiline=True`` text that holds separators, quotes or line breaks
+    is quoted and its quotes are doubled, and the empty string is ``""``;
+    NULL is an empty field and numbers are plain.  Edge spaces are kept.
     """
     writer = (df.write.mode(mode).option("header", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", ISO_TIMESTAMP))
     if multiline:
-        writer = writer.option("quoteAll", True).option("escape", '"')
+        writer = writer.option("escape", '"')
     writer.csv(path)

@@ -62,34 +62,10 @@ TABLE_SCHEMAS = {
 }
 
 
-# Tables whose rows carry per-row text and date work (cleaning, parsing,
-# tokenizing, scoring).
+# Session setting: partitions into which review and submission rows are dealt
+# after reading.  Unset, rows stay where the scan puts them, with no shuffle.
+READ_PARTITIONS_KEY = "spark.gamelens.readPartitions"
 ROW_HEAVY_TABLES = ("game_reviews", "review_submissions")
-# At most this many partitions per input split after spreading.
-SPREAD_FACTOR = 8
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over more cores when the input has fewer splits than cores.
-
-    A Parquet file with one row group is read by one task; for row-heavy
-    work that leaves all but one core idle.  Large inputs already have many
-    more splits than cores and are returned unchanged, with no shuffle.  The
-    round-robin spread is deterministic, so a lost task recomputes the same
-    rows; column pruning still reaches the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= cores:
-        return df
-    # A split holds at most one row group, so a few times the splits is
-    # enough; a small table on a large cluster is not cut into slivers.
-    target = min(cores, SPREAD_FACTOR * splits)
-    # An always-true test on the partition id is not deterministic, so the
-    # optimizer neither merges later filters into it nor moves them past it:
-    # costly filters (date parsing, text tests) stay after the spread instead
-    # of running in the single reading task.
-    return df.repartition(target).where(F.spark_partition_id() >= 0)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -97,19 +73,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
-               columns: list[str] | tuple[str, ...] | None = None,
-               spread_rows: bool | None = None) -> DataFrame:
+               columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared columns, by name.
 
     Only the requested columns reach the Parquet scan, so later filters and
-    projections are pushed into it.  Review and submission tables are spread
-    over all cores when they arrive in too few splits (see ``spread``).
+    projections are pushed into it.  With ``spark.gamelens.readPartitions`` set,
+    rows of the review and submission tables are dealt into that many
+    partitions first, which helps where one large file feeds many cores, but
+    keeps filters from the scan.
     """
     schema = TABLE_SCHEMAS[name]
     df = spark.read.parquet(table_path(folder, name))
     wanted = list(columns) if columns is not None else schema.fieldNames()
     fields = {f.name: f.dataType for f in schema.fields}
     out = df.select([df[c].cast(fields[c]).alias(c) if c in fields else df[c] for c in wanted])
-    if spread_rows is None:
-        spread_rows = name in ROW_HEAVY_TABLES
-    return spread(out) if spread_rows else out
+    partitions = spark.conf.get(READ_PARTITIONS_KEY, None) if name in ROW_HEAVY_TABLES else None
+    # The test on the partition id is always true; filters don't move past it.
+    return out.repartition(int(partitions)).where(F.spark_partition_id() >= 0) if partitions else out

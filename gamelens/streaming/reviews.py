@@ -15,8 +15,8 @@ from gamelens.sources.tables import REVIEWS_SCHEMA, SUBMISSIONS_SCHEMA
 LATE_AFTER_DAYS = 30
 
 
-def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = 1) -> DataFrame:
-    """Parquet files arriving in ``source``, oldest first, a few files per micro-batch."""
+def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``source``, oldest first; all that wait, or ``files_per_batch``, per micro-batch."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -32,13 +32,14 @@ def _start(writer, checkpoint: str, once: bool, query_name: str | None = None) -
 
 
 def prepare_reviews_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                           once: bool = True) -> StreamingQuery:
+                           once: bool = True,
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Clean arriving reviews and append them to a Parquet table.
 
     The file sink commits each micro-batch in its own log, so readers of
     ``sink`` see every kept row exactly once across restarts.
     """
-    stream = file_stream(spark, source, REVIEWS_SCHEMA)
+    stream = file_stream(spark, source, REVIEWS_SCHEMA, files_per_batch)
     cleaned = (stream.where(F.col("review").isNotNull())
                .select("review_id", "scraped_at", clean_review("review").alias("review"),
                        "recommendation"))
@@ -47,7 +48,8 @@ def prepare_reviews_stream(spark: SparkSession, source: str, sink: str, checkpoi
 
 
 def review_counts_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         once: bool = True) -> StreamingQuery:
+                         once: bool = True,
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Running review counts per game, published to a table.
 
     The counts live in the query's state store (partially aggregated before
@@ -55,7 +57,7 @@ def review_counts_stream(spark: SparkSession, source: str, table: str, checkpoin
     changed into its own ``batch=<id>`` folder, overwriting it if the batch
     is replayed; ``read_running_counts`` takes each game's latest count.
     """
-    counts = file_stream(spark, source, REVIEWS_SCHEMA).groupBy("game_name").count()
+    counts = file_stream(spark, source, REVIEWS_SCHEMA, files_per_batch).groupBy("game_name").count()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
@@ -72,7 +74,8 @@ def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def late_quarantine_stream(spark: SparkSession, source: str, counts_table: str, late_table: str,
                            checkpoint: str, late_after_days: int = LATE_AFTER_DAYS,
-                           once: bool = True) -> StreamingQuery:
+                           once: bool = True,
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Daily review counts per game, with late rows diverted to a side table.
 
     A row is late when its posting date cannot be read or lies more than
@@ -81,7 +84,7 @@ def late_quarantine_stream(spark: SparkSession, source: str, counts_table: str,
     by batch id, so a replayed batch overwrites its own output;
     ``read_daily_counts`` adds the partial counts up.
     """
-    stream = with_review_date(file_stream(spark, source, REVIEWS_SCHEMA))
+    stream = with_review_date(file_stream(spark, source, REVIEWS_SCHEMA, files_per_batch))
     fetched_day = F.date_from_unix_date(F.floor(F.unix_seconds("scraped_at") / 86400).cast("int"))
     late = F.col("review_date").isNull() | (
         F.col("review_date") < F.date_sub(fetched_day, late_after_days))
@@ -108,27 +111,31 @@ def read_daily_counts(spark: SparkSession, counts_table: str) -> DataFrame:
 
 
 def watermarked_daily_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                                    watermark: str = "30 days", once: bool = True) -> StreamingQuery:
+                                    watermark: str = "30 days", once: bool = True,
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Daily per-game counts by posting date, finalized once the watermark passes a day.
 
-    The event time is the posting date.  Rows older than the watermark are
-    dropped by the state store; finished days are appended to the sink.
+    The event time is the start of the posting date in the session's zone.  Rows
+    older than the watermark are dropped; finished days are appended to the
+    sink.  Days within ``watermark`` of the latest posting date are still open
+    and not in the sink yet.
     """
-    stream = with_review_date(file_stream(spark, source, REVIEWS_SCHEMA))
+    stream = with_review_date(file_stream(spark, source, REVIEWS_SCHEMA, files_per_batch))
     events = (stream.where(F.col("review_date").isNotNull())
               .withColumn("event_time", F.to_timestamp("review_date")))
     daily = (events.withWatermark("event_time", watermark)
-             .groupBy(F.window("event_time", "1 day"), "game_name").count()
-             .select("game_name", F.to_date(F.col("window.start")).alias("review_date"),
+             .groupBy("event_time", "game_name").count()
+             .select("game_name", F.to_date("event_time").alias("review_date"),
                      F.col("count").cast("bigint").alias("count")))
     writer = daily.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _start(writer, checkpoint, once)
 
 
 def score_submissions_stream(spark: SparkSession, model: PipelineModel, source: str, sink: str,
-                             checkpoint: str, once: bool = True) -> StreamingQuery:
+                             checkpoint: str, once: bool = True,
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Score arriving submissions with a model loaded once; append predictions to a table."""
-    stream = file_stream(spark, source, SUBMISSIONS_SCHEMA)
+    stream = file_stream(spark, source, SUBMISSIONS_SCHEMA, files_per_batch)
     scored = score_reviews(model, stream, keep=("submission_id",))
     writer = scored.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _start(writer, checkpoint, once)

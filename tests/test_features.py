@@ -7,6 +7,7 @@ import re
 import struct
 from collections import Counter
 
+import pytest
 from pyspark.ml.feature import StopWordsRemover
 
 from gamelens.operators import features as ops
@@ -122,3 +123,11 @@ def test_index_labels_ties_go_to_text_order(spark):
                                "review string, recommendation string")
     got = {r["recommendation"]: r["index"] for r in ops.index_labels(df).collect()}
     assert got == {"Not Recommended": 0.0, "Recommended": 1.0}
+
+
+def test_split_ratio_bounds(spark):
+    ids = spark.range(200)
+    sides = lambda ratio: {r[0] for r in ids.select(ops.split_side("id", ratio)).distinct().collect()}
+    assert sides(1.0) == {"train"} and sides(0.0) == {"test"}
+    with pytest.raises(ValueError):
+        ops.split_side("id", 1.2)

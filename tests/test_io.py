@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from gamelens.sources.csv import read_csv, write_csv
 from gamelens.sources.parquet import read_stored_reviews, write_table
@@ -18,18 +17,16 @@ def test_multiline_csv_keeps_records_whole(spark, tmp_dir):
                                "id long, review string, recommendation string")
     write_csv(df.coalesce(1), f"{tmp_dir}/csv")
     back = read_csv(spark, f"{tmp_dir}/csv", multiline=True).orderBy("id").collect()
-    assert [tuple(r) for r in back] == [("1", text, "Recommended"), ("2", None, None)]
+    assert [tuple(r) for r in back] == [("1", text, "Recommended"), ("2", None, "")]
 
 
 def test_review_table_round_trip_with_column_order_changed(spark, sf0001, tmp_dir):
     reviews = read_table(spark, sf0001, "game_reviews")
     shuffled = reviews.select(*reversed(reviews.columns))
-    write_csv(shuffled.coalesce(1), f"{tmp_dir}/csv")
+    write_csv(shuffled.repartition(4), f"{tmp_dir}/csv")
     back = read_csv(spark, f"{tmp_dir}/csv", multiline=True, schema=REVIEWS_SCHEMA)
-    want = reviews.select([F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
-                           for c, t in reviews.dtypes])
     assert back.count() == reviews.count()
-    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    assert back.exceptAll(reviews).count() == 0 and reviews.exceptAll(back).count() == 0
 
 
 def test_plain_csv_round_trip(spark, odd, tmp_dir):

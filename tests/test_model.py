@@ -79,5 +79,14 @@ def test_tuning_reports_every_setting(spark, sf0001):
     best = ops.best_setting(ops.load_model(trained.model_dir))
     top = max(table, key=lambda r: r.validation_auc)
     assert top.validation_auc == max(trained.tuning.validation_auc)
-    assert (best.num_features, best.fit_intercept, best.reg_param, best.max_iter) in {
-        (s.num_features, s.fit_intercept, s.reg_param, s.max_iter) for s in ops.GRID}
+    top = max(trained.tuning.validation_auc)
+    assert best in [x for x, auc in zip(trained.tuning.settings, trained.tuning.validation_auc, strict=True) if auc == top]
+
+
+def test_tuning_does_not_depend_on_partitions(spark):
+    # Made-up reviews.
+    rows = spark.createDataFrame([(f"{'good fun' if i % 3 else 'bad dull'} word{i % 17} word{i % 5}", "Recommended" if i % 3 or i % 11 == 0 else "Not Recommended")
+                                  for i in range(300)], "review string, recommendation string")
+    grid = (ops.Setting(64, max_iter=5), ops.Setting(64, reg_param=10.0, max_iter=5))
+    one, many = (ops.tune_classifier(rows.repartition(n), grid) for n in (1, 5))
+    assert one.validation_auc == pytest.approx(many.validation_auc, abs=1e-3)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from gamelens.operators import model as model_ops
 from gamelens.plans import catalog, reviews, text
-from gamelens.sources.tables import read_table
+from gamelens.sources.tables import READ_PARTITIONS_KEY, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -27,34 +27,23 @@ def test_search_cleaning_and_scoring_run_without_python_or_shuffle(spark, sf001)
         assert "hashpartitioning" not in p and "rangepartitioning" not in p, p
 
 
-def test_many_split_inputs_are_not_spread(spark, sf001, tmp_dir):
-    from gamelens.sources.tables import spread
-    reviews = read_table(spark, sf001, "game_reviews", spread_rows=False)
-    reviews.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(f"{tmp_dir}/r")
-    many = spark.read.parquet(f"{tmp_dir}/r")
-    assert "Exchange" not in plan_of(text.prepare_reviews_frame(spread(many)))
-    one = read_table(spark, sf001, "game_reviews")
-    assert one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
 def test_filters_and_columns_reach_the_scan(spark, sf001, tmp_dir):
     p = plan_of(catalog.keyword_search(spark, sf001, "co-op"))
     assert "PushedFilters: [Or(" in p or "StringContains" in p
-    # A review table in many splits, as at scale, is read without a spread.
-    cores = spark.sparkContext.defaultParallelism
-    read_table(spark, sf001, "game_reviews", spread_rows=False).repartition(cores * 2) \
-        .write.parquet(f"{tmp_dir}/game_reviews.parquet")
-    counts = plan_of(reviews.review_counts(spark, tmp_dir))
+    counts = plan_of(reviews.review_counts(spark, sf001))
     assert "ReadSchema: struct<game_name:string>" in counts
-    popular = plan_of(reviews.popular_games(spark, tmp_dir))
+    popular = plan_of(reviews.popular_games(spark, sf001))
     assert "ReadSchema: struct<game_name:string,date:string>" in popular
     assert "RoundRobinPartitioning" not in popular
-    dist = plan_of(reviews.class_distribution(spark, tmp_dir))
+    dist = plan_of(reviews.class_distribution(spark, sf001))
     assert "IsNotNull(review)" in dist
 
 
-def test_costly_filters_run_after_the_spread(spark, sf001):
+def test_rows_are_dealt_out_only_when_asked(spark, sf001):
+    spark.conf.set(READ_PARTITIONS_KEY, "6")
     p = plan_of(reviews.popular_games(spark, sf001))
+    assert read_table(spark, sf001, "game_reviews").rdd.getNumPartitions() == 6
+    spark.conf.unset(READ_PARTITIONS_KEY)
     spread_at = p.index("RoundRobinPartitioning")
     assert "gettimestamp" in p[:spread_at]
 

@@ -40,7 +40,7 @@ def test_approx_popular_games_error_bound(spark, sf001):
         kth = sorted(exact.values(), reverse=True)[19]
         assert len(got) <= 20
         for r in got:
-            assert 0 <= exact[r.game_name] - r.approx_count <= max_error * n
+            assert abs(exact[r.game_name] - r.approx_count) <= max_error * n
             assert exact[r.game_name] >= kth - 2 * max_error * n
         listed = {r.game_name for r in got}
         assert all(g in listed for g, c in exact.items() if c > kth + 2 * max_error * n)
