@@ -24,7 +24,7 @@ from gamelens.llm.hashing import span_hashes, text_buffer, word_spans
 
 WINDOW = 4096
 END_ID = 2
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 6 << 20
 #: The most telling words of a document that make its query.
 QUERY_WORDS = 12
 K1, B = 1.2, 0.75
