@@ -1,9 +1,10 @@
 """Removing byte strings that occur more than once in a corpus.
 
 Every string of 64 bytes has a hash, and the smallest one inside a window of 400
-bytes is the window's anchor.  Equal windows have equal anchors, so only windows
-whose anchor occurs twice need a hash of their own; hash shards tell
-which of those are repeated.
+bytes is the window's anchor.  Neighbouring windows share an anchor, and such a
+run of windows is looked up as a whole: bytes that are found again go at once.
+Equal windows have equal anchors, so single windows need a hash only where their
+anchor is also found between other bytes, at the edges of what is repeated.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.llm import documents
-from gamelens.llm.hashing import BYTE_VALUES, CHUNK, blocks, mix, powers, text_buffer, windows
+from gamelens.llm.hashing import BYTE_VALUES, CHUNK, blocks, mix, powers, span_hashes, text_buffer, windows
 from gamelens.llm.repeats import ANY_ENTRY, repeated_hashes, runs
 
 WINDOW, ANCHOR = 400, 64
@@ -50,11 +51,19 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(after[:n], before[size - 1:size - 1 + n])
 
 
-def _anchors(data: np.ndarray, at: np.ndarray, window: int, anchor: int) -> np.ndarray:
-    """Hash and place of the anchor of the windows that start at ``at``."""
+def anchored_runs(data: np.ndarray, at: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows, among those that start at ``at``, with one anchor in one place.
+
+    Returns the first window of each run (an index of ``at``), start and end of
+    the bytes that its windows cover, and hashes of the anchor and of those bytes.
+    """
     low = np.uint64((1 << PLACE_BITS) - 1)
     grams = rolling_hashes(data, anchor)
-    return sliding_minimum((grams & ~low) | (np.arange(len(grams), dtype=np.uint64) & low), window - anchor + 1)[at]
+    least = sliding_minimum((grams & ~low) | (np.arange(len(grams), dtype=np.uint64) & low), window - anchor + 1)[at]
+    first = runs(least)
+    starts, ends = at[first], at[np.append(first, len(at))[1:] - 1] + window
+    place = starts + ((least[first] - starts.astype(np.uint64)) & low).astype(np.int64)
+    return first, starts, ends, mix(grams[place]), span_hashes(data, starts, ends)
 
 
 def remove_repeated_strings(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -69,49 +78,54 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW, anchor: int =
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
     and ``kept``, which may begin or end inside a character.
     """
-    low = np.uint64(PLACE_BITS)
 
     def pieces(block: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
         for piece in blocks([block], 1 << 20):
             data, offsets = text_buffer(piece["text"])
-            yield piece, data, *windows(np.diff(offsets), window)
-
-    def ordered(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+            at, text = windows(np.diff(offsets), window)
+            if len(at):
+                yield piece, data, at, piece["key"].to_numpy()[text]
+
+    def joined(found: list[tuple[np.ndarray, ...]], columns: int) -> tuple[np.ndarray, ...]:
+        """Keys, hashes and perhaps versions of all pieces, by key."""
+        none = (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))[:columns]
+        keys, *rest = (np.concatenate(x) for x in zip(none, *found, strict=True))
         order = np.argsort(keys, kind="stable")
-        return keys[order], hashes[order]
+        return keys[order], *(x[order] for x in rest)
 
-    def anchor_entries(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def run_entries(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Every run twice: its bytes, and its anchor with those bytes as the version."""
         found = []
-        for piece, data, at, text in pieces(block):
-            anchors = _anchors(data, at, window, anchor)
-            first = runs(anchors)
-            found.append((piece["key"].to_numpy()[text[first]], mix(anchors[first] >> low)))
-        return ordered(found)
-
-    def open_windows(piece, data, at, text) -> np.ndarray:
-        """Which windows have an anchor that occurs twice."""
-        known = piece["repeated"]
-        wanted = [np.frombuffer(x, np.uint64) for x in known.drop_null().to_pylist()]
-        if not wanted or not len(at):
-            return np.zeros(len(at), bool)
-        anchors = _anchors(data, at, window, anchor)
-        first = runs(anchors)
-        return np.repeat(np.isin(mix(anchors[first] >> low), np.concatenate(wanted)), np.diff(np.append(first, len(anchors))))
-
-    def window_entries(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        for _, data, at, keys in pieces(block):
+            first, _, _, anchors, contents = anchored_runs(data, at, window, anchor)
+            found.append((np.tile(keys[first], 2), np.concatenate([contents, anchors]),
+                          np.concatenate([np.zeros_like(contents), contents | np.uint64(1)])))
+        return joined(found, 3)
+
+    def window_entries(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """The windows of runs whose anchor is also found between other bytes."""
         found = []
-        for piece, data, at, text in pieces(block):
-            kept = open_windows(piece, data, at, text)
-            found.append((piece["key"].to_numpy()[text[kept]], rolling_hashes(data, window)[at[kept]]))
-        return ordered(found)
+        for piece, data, at, keys in pieces(block):
+            told = [np.frombuffer(x or b"", np.uint64) for x in piece["repeated"].to_pylist()]
+            own = lambda hashes, keys: hashes ^ mix(keys.astype(np.uint64))
+            known = own(np.concatenate(told), np.repeat(piece["key"].to_numpy(), [len(x) for x in told]))
+            first, _, _, anchors, _ = anchored_runs(data, at, window, anchor)
+            kept = np.repeat(np.isin(own(anchors, keys[first]), known), np.diff(np.append(first, len(at))))
+            if kept.any():
+                found.append((keys[kept], rolling_hashes(data, window)[at[kept]]))
+        return joined(found, 2)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, known in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "strings")), strict=True):
+            for doc_id, text, whole, known in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "repeated", "strings")), strict=True):
                 data = np.frombuffer((text or "").encode(), np.uint8)
                 edge = np.zeros(len(data) + 1, np.int64)
+                if whole and len(data) >= window:
+                    _, starts, ends, _, contents = anchored_runs(data, np.arange(len(data) - window + 1), window, anchor)
+                    again = np.isin(contents, np.frombuffer(whole, np.uint64))
+                    np.add.at(edge, starts[again], 1)
+                    np.add.at(edge, ends[again], -1)
                 if known:
                     at = np.flatnonzero(np.isin(rolling_hashes(data, window), np.frombuffer(known, np.uint64)))
                     edge[at] += 1
@@ -124,12 +138,13 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW, anchor: int =
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("key"))
+    doc_id = F.col("doc_id").cast("long")
+    keyed = docs.select(doc_id.alias("doc_id"), "text", F.coalesce(doc_id, F.lit(-2**63)).alias("key"))
     shards = documents.shard_count(documents.text_bytes(docs), shard_bytes)
-    anchored = keyed.join(repeated_hashes(keyed.select("key", "text"), anchor_entries, shards, ANY_ENTRY), "key", "left")
-    strings = repeated_hashes(anchored.select("key", "text", "repeated"), window_entries, shards, ANY_ENTRY)
-    return (anchored.select("key", "doc_id", "text").join(strings.select("key", F.col("repeated").alias("strings")), "key", "left")
-            .select("doc_id", "text", "strings").mapInArrow(cut, SCHEMA))
+    told = keyed.join(repeated_hashes(keyed.select("key", "text"), run_entries, shards, ANY_ENTRY), "key", "left")
+    # Both uses of ``told`` read the same columns, so that Spark shuffles the texts once.
+    strings = repeated_hashes(told, window_entries, shards, ANY_ENTRY).withColumnRenamed("repeated", "strings")
+    return told.join(strings, "key", "left").select("doc_id", "text", "repeated", "strings").mapInArrow(cut, SCHEMA)
 
 
 def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from gamelens.llm.hashing import blocks, text_buffer
 
 BLOCK_BYTES = 8 << 20
-NAMES = ["shard", "decided", "keys", "counts", "hashes"]
-TYPES = [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
-PACKED = "shard long, decided boolean, keys binary, counts binary, hashes binary"
+NAMES = ["shard", "decided", "keys", "counts", "hashes", "versions"]
+TYPES = [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+PACKED = "shard long, decided boolean, keys binary, counts binary, hashes binary, versions binary"
 
 EARLIER_KEY, ANY_ENTRY, OTHER_KEY = "earlier key", "any entry", "other key"
 
-Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
 
 
 def runs(values: np.ndarray) -> np.ndarray:
@@ -41,22 +41,34 @@ def _repeated(hashes: np.ndarray, keys: np.ndarray, than: str) -> np.ndarray:
     return np.repeat(size > 1 if than == ANY_ENTRY else keys[first] != keys[end - 1], size)
 
 
-def _packed(shards: np.ndarray, keys: np.ndarray, hashes: np.ndarray, decided: bool) -> list[tuple]:
-    """One row for each shard: its keys, how many hashes each has, and the hashes."""
+def _one_each(keys: np.ndarray, hashes: np.ndarray, versions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries sorted by hash and version, one for each version of a hash; version 0 differs from every other."""
+    order = np.lexsort((keys, versions, hashes))
+    keys, hashes, versions = keys[order], hashes[order], versions[order]
+    kept = np.ones(len(hashes), bool)
+    kept[1:] = (hashes[1:] != hashes[:-1]) | (versions[1:] != versions[:-1]) | (versions[1:] == 0)
+    return keys[kept], hashes[kept], versions[kept]
+
+
+def _packed(shards: np.ndarray, keys: np.ndarray, hashes: np.ndarray, decided: bool,
+            versions: np.ndarray | None = None) -> list[tuple]:
+    """One row for each shard: its keys, how many hashes each has, the hashes and perhaps their versions."""
     order = np.lexsort((keys, shards))
     shards, keys, hashes = shards[order], keys[order], hashes[order]
+    versions = hashes[:0] if versions is None else versions[order]
     cuts = np.append(runs(shards), len(shards))
     rows = []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         starts = runs(keys[a:b])
         rows.append((int(shards[a]), decided, keys[a:b][starts].tobytes(),
-                     np.diff(np.append(starts, b - a)).astype(np.int32).tobytes(), hashes[a:b].tobytes()))
+                     np.diff(np.append(starts, b - a)).astype(np.int32).tobytes(), hashes[a:b].tobytes(), versions[a:b].tobytes()))
     return rows
 
 
-def _unpacked(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     joined = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-    return np.repeat(joined("keys", np.int64), joined("counts", np.int32)), joined("hashes", np.uint64)
+    return (np.repeat(joined("keys", np.int64), joined("counts", np.int32)), joined("hashes", np.uint64),
+            joined("versions", np.uint64))
 
 
 def _columns(rows: list[tuple]) -> list[pa.Array]:
@@ -84,30 +96,44 @@ def repeated_hashes(docs: DataFrame, entries: Entries, shards: int, than: str) -
     key (``OTHER_KEY``).  Hash shards send what they find to key shards, which
     return one row per key: ``key`` and ``repeated``, packed uint64 values in
     which a hash can come twice.
+
+    ``entries`` may add versions (uint64).  Entries with the same hash and
+    version then count as one, and one of their keys is told for all; version 0
+    differs from every other.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK_BYTES):
-            keys, hashes = entries(block)
-            order = np.argsort(hashes, kind="stable")
-            hashes, keys = hashes[order], keys[order]
-            known, first = _repeated(hashes, keys, than), runs(hashes)
-            rows = _packed((hashes[first] >> np.uint64(20)).astype(np.int64) % shards, keys[first], hashes[first], False)
+            keys, hashes, *versions = entries(block)
+            if versions:
+                keys, hashes, versions = _one_each(keys, hashes, *versions)
+                first = runs(hashes)
+                sent = np.union1d(first, np.append(first, len(hashes))[1:] - 1)  # two versions tell that there are several
+                versions = versions[sent]
+            else:
+                order = np.argsort(hashes, kind="stable")
+                hashes, keys, versions = hashes[order], keys[order], None
+                sent = runs(hashes)
+            known = _repeated(hashes, keys, than)
+            rows = _packed((hashes[sent] >> np.uint64(20)).astype(np.int64) % shards, keys[sent], hashes[sent], False, versions)
             keys, hashes = keys[known], hashes[known]
             rows += _packed(shards + keys % shards, keys, hashes, True)
             yield pa.RecordBatch.from_arrays(_columns(rows), NAMES)
 
     def settle(group: pa.Table) -> pa.Table:
-        keys, hashes = _unpacked(group)
+        keys, hashes, versions = _unpacked(group)
         if not group["decided"][0].as_py():
-            order = np.lexsort((keys, hashes))
-            hashes, keys = hashes[order], keys[order]
+            if len(versions):
+                keys, hashes, _ = _one_each(keys, hashes, versions)
+            else:
+                order = np.lexsort((keys, hashes))
+                hashes, keys = hashes[order], keys[order]
             known = _repeated(hashes, keys, than)
             hashes, keys = hashes[known], keys[known]
         return pa.Table.from_arrays(_columns(_packed(keys % shards, keys, hashes, True)), NAMES)
 
     def gather(group: pa.Table) -> pa.Table:
-        keys, hashes = _unpacked(group)
+        keys, hashes, _ = _unpacked(group)
         order = np.argsort(keys, kind="stable")
         hashes, keys = hashes[order], keys[order]
         cuts = np.append(runs(keys), len(keys))
