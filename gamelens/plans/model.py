@@ -2,12 +2,14 @@
 
 The jobs follow the app's order: a cleaned review table is prepared, the
 classifier is tuned and saved, and later jobs load the saved pipeline.
-Within one session, a folder's model is trained once and its saved path is
-remembered, so jobs that only need a model reuse it instead of retraining.
+The training job always trains on the reviews as they are.  It can save to a
+folder of models, whose newest one any later session finds.  Jobs that only need
+a model, and are given none, use the session's last one for the same reviews.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -64,16 +66,25 @@ def train_sentiment_model(spark: SparkSession, cleaned_dir: str, model_dir: str,
     return result
 
 
+def _train(spark: SparkSession, folder: str, cleaned: str, base: str, grid=ops.GRID) -> TrainedModel:
+    """Train on a cleaned table, save under ``base`` and remember the model for the session."""
+    model_dir, tuning_dir = f"{base}/model", f"{base}/tuning"
+    result = train_sentiment_model(spark, cleaned, model_dir, tuning_dir, grid)
+    trained = TrainedModel(model_dir, tuning_dir, cleaned, result)
+    _CLEANED[_key(spark, folder)], _TRAINED[_key(spark, folder)] = cleaned, trained
+    return trained
+
+
 def trained_model(spark: SparkSession, folder: str) -> TrainedModel:
     """The session's tuned model for the reviews in ``folder``, training it on first use."""
-    key = _key(spark, folder)
-    if key not in _TRAINED:
-        cleaned = cleaned_table(spark, folder)
-        base = new_run_dir(spark, "sentiment-model")
-        model_dir, tuning_dir = f"{base}/model", f"{base}/tuning"
-        result = train_sentiment_model(spark, cleaned, model_dir, tuning_dir)
-        _TRAINED[key] = TrainedModel(model_dir, tuning_dir, cleaned, result)
-    return _TRAINED[key]
+    known = _TRAINED.get(_key(spark, folder))
+    return known or _train(spark, folder, cleaned_table(spark, folder), new_run_dir(spark, "sentiment-model"))
+
+
+def newest_model(spark: SparkSession, models_dir: str) -> str:
+    """The path of the model that ``train_sentiment_job`` saved last in ``models_dir``."""
+    name = spark.read.parquet(f"{models_dir}/versions").agg(F.max_by("name", "saved_at")).first()[0]
+    return f"{models_dir}/{name}/model"
 
 
 _EVAL_SCHEMA = ("n_train bigint, n_test bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
@@ -101,9 +112,18 @@ def evaluate_split(spark: SparkSession, model: PipelineModel, cleaned_dir: str)
     return spark.createDataFrame([values], _EVAL_SCHEMA)
 
 
-def train_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepare, tune, save and evaluate the classifier; one row of held-out results."""
-    trained = trained_model(spark, folder)
+def train_sentiment_job(spark: SparkSession, folder: str, models_dir: str | None = None, grid=ops.GRID) -> DataFrame:
+    """Prepare, tune, save and evaluate the classifier; one row of held-out results.
+
+    With ``models_dir`` the model is added there and listed once it is whole;
+    earlier ones stay.  ``newest_model`` finds it.
+    """
+    name = f"sentiment-{uuid.uuid4().hex[:12]}"
+    base = f"{models_dir}/{name}" if models_dir else new_run_dir(spark, "sentiment-model")
+    trained = _train(spark, folder, prepare_review_table(spark, folder), base, grid)
+    if models_dir:
+        spark.range(1).select(F.lit(name).alias("name"), F.current_timestamp().alias("saved_at")) \
+            .write.mode("append").parquet(f"{models_dir}/versions")
     model = ops.load_model(trained.model_dir)
     return evaluate_split(spark, model, trained.cleaned_dir).select(
         "n_train", "n_test", "tp", "fp", "fn", "tn", "precision", "recall", "f1",

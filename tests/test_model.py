@@ -83,6 +83,35 @@ def test_tuning_reports_every_setting(spark, sf0001):
     assert best in [x for x, auc in zip(trained.tuning.settings, trained.tuning.validation_auc, strict=True) if auc == top]
 
 
+def test_later_sessions_find_the_newest_model(spark, sf0001, tmp_dir):
+    reviews, folder, models = spark.read.parquet(f"{sf0001}/game_reviews.parquet"), f"{tmp_dir}/store", f"{tmp_dir}/models"
+    reviews.where("review_id % 2 = 0").write.parquet(f"{folder}/game_reviews.parquet")
+    grid = (ops.Setting(256, max_iter=5), ops.Setting(1024, max_iter=5))
+    first = jobs.train_sentiment_job(spark, folder, models, grid).first()
+    old = jobs.newest_model(spark, models)
+    reviews.where("review_id % 2 = 1").write.mode("append").parquet(f"{folder}/game_reviews.parquet")
+    second = jobs.train_sentiment_job(spark, folder, models, grid).first()
+    later = spark.newSession()
+    new = jobs.newest_model(later, models)
+    assert new != old and second.n_train > first.n_train
+    results = [jobs.evaluate_saved_model_job(later, sf0001, path).first() for path in (old, new)]
+    assert results[0].n == results[1].n > 0 and results[1].accuracy >= 0.7
+    assert jobs.trained_model(spark, folder).model_dir == new
+
+
+def test_agreement_counts_every_labelled_review(spark, sf0001, fitted, tmp_dir):
+    ops.save_model(fitted[0], f"{tmp_dir}/m")
+    games = jobs.model_agreement_by_game(spark, sf0001, f"{tmp_dir}/m").agg(F.sum("scored").alias("n"), F.sum("agree").alias("agree")).first()
+    labelled = spark.read.parquet(f"{sf0001}/game_reviews.parquet").where("review is not null and recommendation in ('Recommended', 'Not Recommended')")
+    assert games.n == labelled.count() and games.agree / games.n >= 0.8
+
+
+def test_scored_submissions_are_all_there(spark, sf0001, fitted, tmp_dir):
+    ops.save_model(fitted[0], f"{tmp_dir}/m")
+    scored = jobs.score_submissions_job(spark, sf0001, f"{tmp_dir}/m", f"{tmp_dir}/scored")
+    assert scored.count() == spark.read.parquet(f"{sf0001}/review_submissions.parquet").count()
+
+
 def test_tuning_does_not_depend_on_partitions(spark):
     # Made-up reviews.
     rows = spark.createDataFrame([(f"{'good fun' if i % 3 else 'bad dull'} word{i % 17} word{i % 5}", "Recommended" if i % 3 or i % 11 == 0 else "Not Recommended")
