@@ -32,11 +32,21 @@ class Rule:
     least: int = 1
 
 
+#: What stands between the lines of a key: line breaks, also written as escapes, and signs of quotes, comments and diffs.
+KEY_GAP = r"""(?:\\[nrt]|-(?!----)|[\s"'`,;>#*|\\+])*+"""
+KEY_HEADER = r"(?:(?:Proc-Type|DEK-Info):\x20?[^\s\\]*+|(?:Version|Comment|Charset):[^\r\n\\]*+)"
+#: A private key up to its END line; without one, up to its last line of base64, which may be short or cut off.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-{5,}+END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{KEY_GAP}(?:{KEY_HEADER}|[A-Za-z0-9+/]{{16,}}+={{0,2}}+))++(?:(?!\s*\n\s*\n){KEY_GAP}=?[A-Za-z0-9+/]++={{0,2}}+)?+"
+    rf"|{KEY_GAP}[A-Za-z0-9+/]++={{0,2}}+(?!\s*+\S))?+")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud", r"AIza[A-Za-z0-9_-]{35}"),

@@ -34,3 +34,33 @@ def test_trigram_queries():
     assert trigram_query("AKIA[A-Z0-9]+") == [frozenset({"aki", "kia"})]
     assert trigram_query("[0-9a-f]{24,}") == []
     assert frozenset({"sec", "ecr", "cre", "ret"}) in trigram_query(RULES[0].pattern)
+
+
+LINES = ["MIIEow" + "Ab3+/x9Z" * 7 + "Qk", *("k7Jd+2Lq" * 8 for _ in range(300)), "Zt5w=="]
+HEADER, FOOTER = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+HEADERS = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF", ""]
+KEYS = {
+    "whole": "\n".join([HEADER, *LINES, FOOTER]),
+    "no end": "\n".join([HEADER, *LINES]),
+    "encrypted": "\r\n".join([HEADER, *HEADERS, *LINES, FOOTER]),
+    "encrypted, no end": "\n".join([HEADER, *HEADERS, *LINES]),
+    "escaped": "\\n".join([HEADER, *LINES, FOOTER]),
+    "escaped, no end": "\\n".join([HEADER, *HEADERS, *LINES]),
+    "one line": " ".join([HEADER, *LINES, FOOTER]),
+    "indented": "\n    ".join([HEADER, *LINES, FOOTER]),
+    "quoted, no end": "\n> ".join([HEADER, *LINES]),
+    "removed in a diff": "\n-".join([HEADER, *LINES, FOOTER]),
+    "armoured": "\n".join(["-----BEGIN PGP PRIVATE KEY BLOCK-----", "Version: Made Up v1 (Test)", "", *LINES, "=aB3d", "-----END PGP PRIVATE KEY BLOCK-----"]),
+}
+
+
+def test_masking_leaves_nothing_of_a_private_key(spark):
+    docs = [(k, f"before\n{key}\n\nafter it, {key}\n\nand after") for k, key in enumerate(KEYS.values())]
+    docs += [(100, f"cut {HEADER}\nMIIEow"), (101, f"the line {HEADER} opens a key, which is not here")]
+    found = find_secrets(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert all([tuple(s) for s in r.secrets] == direct(r.text) for r in found.collect())
+    masked = {r.doc_id: r.text for r in mask_secrets(found).collect()}
+    for k, name in enumerate(KEYS):
+        assert masked[k] == "before\n[secret]\n\nafter it, [secret]\n\nand after", name
+    assert masked[100] == "cut [secret]"
+    assert masked[101] == "the line [secret] opens a key, which is not here"
