@@ -25,8 +25,6 @@ from gamelens.llm.hashing import span_hashes, text_buffer, word_spans
 WINDOW = 4096
 END_ID = 2
 SHARD_BYTES = 6 << 20
-#: The most telling words of a document that make its query.
-QUERY_WORDS = 12
 K1, B = 1.2, 0.75
 PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)").fullmatch
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -68,12 +66,12 @@ class Neighbours:
         shared = held[word] > 1
         self.n, self.doc, self.weight, word = n, doc[shared], weight[shared], word[shared]
         self.starts = np.searchsorted(word, np.arange(n_words + 1))
-        order = np.lexsort((-self.weight, self.doc))
+        order = np.argsort(self.doc, kind="stable")
         self.words, self.first = word[order], np.searchsorted(self.doc[order], np.arange(n + 1))
 
     def ranked(self, doc: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share one of the document's most telling words, best first."""
-        query = self.words[self.first[doc]:self.first[doc + 1]][:QUERY_WORDS]
+        """Unused documents that share a word with the document, best first."""
+        query = self.words[self.first[doc]:self.first[doc + 1]]
         at = _ranges(self.starts[query], self.starts[query + 1] - self.starts[query])
         score = np.bincount(self.doc[at], self.weight[at], minlength=self.n)
         score[used] = 0

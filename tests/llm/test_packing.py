@@ -5,7 +5,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from gamelens.llm.packing import pack
+from gamelens.llm.packing import Neighbours, pack
 from tests.llm.corpus import documents, made_up_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -32,3 +32,13 @@ def test_empty_table_and_repeated_ids(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     assert sorted((p.doc_id or 0) for p in pack(docs, PATH).groupBy("doc_id").count().collect()) == [0, 1]
     assert pack(docs.limit(0), PATH).collect() == []
+
+
+def test_all_words_of_a_document_count_for_its_neighbours():
+    """Document 0 has 20 rare words, each in one other document, and 30 less rare ones that document 1 has too."""
+    rare, common = list(range(20)), list(range(20, 50))
+    docs = [rare + common, common, *([k] + list(range(50, 79)) for k in rare), *([k] * 30 for k in common), *([k] * 30 for k in common)]
+    index = Neighbours(np.concatenate(docs), np.cumsum([0, *map(len, docs)]), 79)
+    used = np.zeros(len(docs), bool)
+    used[0] = True
+    assert index.ranked(0, used)[0] == 1
