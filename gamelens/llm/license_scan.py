@@ -1,7 +1,8 @@
 """Licences of files: notices compared with templates, and inheritance from directories.
 
-Each line of a file, and each file as a whole, is a sparse TF-IDF vector that is
-compared with those of known notices.  A file without a notice of its own has
+Each line and paragraph of a file, and each file as a whole, is a sparse TF-IDF
+vector that is compared with those of known notices; files are also compared with
+whole licence texts.  A file without a notice of its own has
 the licence of the nearest directory above it that holds a licence file.
 """
 
@@ -12,25 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamelens.llm import documents
+from gamelens.llm import documents, license_notices
 from gamelens.llm.hashing import blocks, span_hashes, text_buffer
 from gamelens.llm.words import HashTable, plain_spans, plain_words
 
-#: Usual wordings of licence notices.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
-                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
-    "BSD-3-Clause": ["Released under the BSD License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-}
 LEAST_COSINE = 0.7
+#: Whole licence texts are long and share much of their language, so that a copy is far nearer than any other.
+LEAST_TEXT_COSINE = 0.93
+#: A text without any of these words states no licence.
+SIGNS = "license licence licensed licenced licenses copyright permission permitted redistribute redistribution redistributed public domain cc"
+#: Words compared with all templates at once.
+PIECE = 1 << 15
 #: Slots in which the corpus counts its words.
 SLOTS = 1 << 18
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.\w+)?$"
@@ -59,6 +52,9 @@ class Templates:
         self.names = [name for name, texts in notices.items() for _ in texts]
         (words,), first = plain_words(*text_buffer(pa.array([t for texts in notices.values() for t in texts])))
         known, word = np.unique(words, return_inverse=True)
+        (signs,), _ = plain_words(*text_buffer(pa.array([SIGNS])))
+        unsigned = ~np.isin(np.arange(len(self.names)), np.repeat(np.arange(len(self.names)), np.diff(first))[np.isin(words, signs)])
+        self.signs = np.union1d(signs, words[np.repeat(unsigned, np.diff(first))])
         self.words, self.weights = HashTable(known), weights
         self.vectors = np.zeros((len(known), len(self.names)))
         np.add.at(self.vectors, (word, np.repeat(np.arange(len(self.names)), np.diff(first))), weights[_slots(words)])
@@ -66,48 +62,81 @@ class Templates:
 
     def best(self, hashes: np.ndarray, unit: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """For ``n`` units of words in rising order, the most similar template and the cosine."""
-        at, row = self.words.find(hashes)
         top, cosine = np.zeros(n, int), np.zeros(n)
+        at, row = self.words.find(hashes)
+        signed = np.zeros(n, bool)
+        signed[unit[at[np.isin(hashes[at], self.signs)]]] = True
+        at, row = at[signed[unit[at]]], row[signed[unit[at]]]
+        if not len(at):
+            return top, cosine
         weight = self.weights[_slots(hashes)]
         least = np.sqrt(np.bincount(unit, weight ** 2, minlength=n))  # repeated words only make the vector longer
-        begins = np.flatnonzero(np.concatenate([[True], unit[at][1:] != unit[at][:-1]])) if len(at) else at
-        if len(at):
-            dots = np.add.reduceat(self.vectors[row] * weight[at][:, None], begins, axis=0)
-            of = unit[at][begins]
-            near = np.flatnonzero(dots.max(1) >= LEAST_COSINE * least[of])
-            starts = np.searchsorted(unit, [of[near], of[near] + 1])
-            for k, a, b in zip(near.tolist(), *starts.tolist(), strict=True):
-                words, count = np.unique(hashes[a:b], return_counts=True)
-                top[of[k]] = dots[k].argmax()
-                cosine[of[k]] = dots[k].max() / np.linalg.norm(count * self.weights[_slots(words)])
+        begins = np.flatnonzero(np.concatenate([[True], unit[at][1:] != unit[at][:-1]]))
+        of = unit[at][begins]
+        ends = np.append(begins[1:], len(at))
+        starts = np.searchsorted(unit, [of, of + 1])
+        a = 0
+        while a < len(begins):
+            b = max(a + 1, int(np.searchsorted(ends, begins[a] + PIECE, "right")))
+            part = slice(begins[a], ends[b - 1])
+            # A word's repeats are added up first, so that a long text has no more rows than there are known words.
+            pairs, inverse = np.unique(unit[at[part]] * len(self.vectors) + row[part], return_inverse=True)
+            total = np.bincount(inverse, weight[at[part]])
+            unit_, word = np.divmod(pairs, len(self.vectors))
+            dots = np.add.reduceat(self.vectors[word] * total[:, None], np.searchsorted(unit_, of[a:b]), axis=0)
+            for k in np.flatnonzero(dots.max(1) >= LEAST_COSINE * least[of[a:b]]).tolist():
+                words, count = np.unique(hashes[starts[0, a + k]:starts[1, a + k]], return_counts=True)
+                top[of[a + k]] = dots[k].argmax()
+                cosine[of[a + k]] = dots[k].max() / np.linalg.norm(count * self.weights[_slots(words)])
+            a = b
         return top, cosine
 
 
-def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
-    """``docs`` with ``notice``, the licence whose wording a line or the whole text is most like, and its cosine.
+def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, texts: dict[str, list[str]] | None = None) -> DataFrame:
+    """``docs`` with ``notice``, the licence that a text states, and the cosine with its wording.
 
-    Both are null where nothing is near enough, and for null and empty texts.
-    Of equal cosines the first counts.  Other columns stay; columns named like
-    the two are replaced.  An empty table gives no rows.
+    A copy of one of the whole licence ``texts`` has that licence.  Any other text
+    has that of the most similar of ``notices`` to one of its paragraphs, or else to
+    a line or the whole.  Both are null where nothing is near enough or the wording
+    leaves the licence open, and for null and empty texts.  Of equal cosines the
+    first counts.  Other columns stay; columns named like the two are replaced.
+    An empty table gives no rows.
     """
-    templates = Templates(notices or NOTICES, word_weights(docs))
+    weights = word_weights(docs)
+    templates = Templates(notices or license_notices.notices(), weights)
+    whole = Templates(texts or license_notices.texts(), weights)
+    titles = [license_notices.own_title(name) for name in whole.names]
 
     def compute(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-        lines = np.cumsum(data == 10)
+        raw, lines = data, np.cumsum(data == 10)
         data, starts, ends, first = plain_spans(data, offsets)
         hashes, n = span_hashes(data, starts, ends), len(offsets) - 1
         text = np.repeat(np.arange(n), np.diff(first))
         line = lines[starts] + text
-        of_line = np.zeros(int(line[-1]) + 1 if len(line) else 0, int)
-        of_line[line] = text
-        name, value = templates.best(hashes, text, n)
-        names, values = templates.best(hashes, line, len(of_line))
-        for k in np.flatnonzero(values):
-            if values[k] > value[of_line[k]]:
-                name[of_line[k]], value[of_line[k]] = names[k], values[k]
-        found = value >= LEAST_COSINE
-        return [pa.array([templates.names[k] if f else None for k, f in zip(name.tolist(), found.tolist(), strict=True)], pa.string()),
-                pa.array(np.where(found, np.minimum(value, 1), 0), mask=~found)]
+        paragraph = np.cumsum((np.diff(line, prepend=line[:1]) > 1) | (np.diff(text, prepend=text[:1]) > 0))
+        name, value = [None] * n, np.zeros(n)
+
+        def take(unit: np.ndarray, open_: np.ndarray) -> None:
+            """Names the texts of ``open_`` after the most similar of their units."""
+            of_unit = np.zeros(int(unit[-1]) + 1 if len(unit) else 0, int)
+            of_unit[unit] = text
+            names, values = templates.best(hashes, unit, len(of_unit))
+            for k in np.flatnonzero((values >= LEAST_COSINE) & open_[of_unit]).tolist():
+                t, found = of_unit[k], templates.names[names[k]]
+                if found != license_notices.OPEN and values[k] > value[t]:
+                    name[t], value[t] = found, values[k]
+
+        names, values = whole.best(hashes, text, n)
+        open_ = values < LEAST_TEXT_COSINE
+        for t in np.flatnonzero(~open_).tolist():
+            # Under another title it is a relative whose text is not known, and its lines would name it wrongly.
+            if titles[names[t]] in license_notices.plain(raw[offsets[t]:offsets[t + 1]].tobytes().decode()):
+                name[t], value[t] = whole.names[names[t]], values[t]
+        take(paragraph, open_)
+        open_ &= value == 0
+        take(text, open_)
+        take(line, open_)
+        return [pa.array(name, pa.string()), pa.array(np.minimum(value, 1), mask=np.array([x is None for x in name], bool))]
 
     return documents.with_text_columns(docs, compute, ADDED)
 
