@@ -28,6 +28,8 @@ CANDIDATE_SHARE = 0.7
 #: Share of the question's and of the answer's word triples that a text must hold.
 OVERLAP = 0.6
 BLOCKS = 16
+#: Terms whose postings are read at once.
+PIECE = 1 << 17
 #: Bytes of items in one index; larger benchmarks are searched index by index.
 INDEX_BYTES = 16 << 20
 ADDED = "benchmark_items array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
@@ -88,7 +90,7 @@ class ItemIndex:
         return cls([i for i, _ in rows], parts, HashTable(terms),
                    np.searchsorted(term, np.arange(len(terms) + 1)), item, weights, block_max, thresholds)
 
-    def candidates(self, words: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], float]:
+    def candidates(self, words: np.ndarray, first: np.ndarray, piece: int = PIECE) -> dict[tuple[int, int], float]:
         """(text, item) -> an upper bound of the best score, for every pair that reaches the item's threshold."""
         found: dict[tuple[int, int], float] = {}
         n = -(-np.diff(first) // STRETCH)
@@ -109,10 +111,11 @@ class ItemIndex:
         read = alive[stretch].any(axis=1)
         stretch, term = stretch[read], term[read]
         size = self.starts[term + 1] - self.starts[term]
-        for a in range(0, len(stretch), 1 << 17):
-            # Whole stretches only: the one before is read again, so that every pair of neighbours meets once.
-            a = int(np.searchsorted(stretch, stretch[a])) if a else 0
-            b = int(np.searchsorted(stretch, stretch[min(a + (1 << 17), len(stretch) - 1)] + 1, "right"))
+        b = 0
+        while b < len(stretch):
+            # Whole stretches only, from the last one of the piece before, so that all neighbours meet.
+            a = int(np.searchsorted(stretch, stretch[b - 1])) if b else 0
+            b = int(np.searchsorted(stretch, stretch[min(max(a + piece, b), len(stretch) - 1)], "right"))
             posting = np.repeat(self.starts[term[a:b]] - np.cumsum(size[a:b]) + size[a:b], size[a:b]) + np.arange(size[a:b].sum())
             place, item = np.repeat(stretch[a:b], size[a:b]), self.items[posting]
             live = alive[place, item * BLOCKS // len(self.ids)]

@@ -2,7 +2,12 @@
 
 import random
 
-from gamelens.llm.decontamination import find_items, question_and_answer
+import pyarrow as pa
+import pytest
+
+from gamelens.llm.decontamination import ItemIndex, find_items, question_and_answer
+from gamelens.llm.hashing import text_buffer
+from gamelens.llm.words import plain_words
 
 
 def test_finds_items_anywhere_and_only_them(spark):
@@ -27,3 +32,17 @@ def test_finds_items_anywhere_and_only_them(spark):
         assert {(r.doc_id, x.item_id) for r in found for x in r.benchmark_items} == wanted
     assert find_items(docs.limit(0), benchmark).collect() == []
     assert all(r.benchmark_items == [] for r in find_items(docs, benchmark.limit(0)).collect())
+
+
+@pytest.mark.parametrize("piece", [1, 50, 100, 129, 400])
+def test_items_across_the_cuts_between_pieces_are_found(piece):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choice("aeiklmnorst") for _ in range(6)) for _ in range(400)]
+    items = [(k, " ".join(rng.choice(vocabulary) for _ in range(60))) for k in range(40)]
+    unknown = lambda: " ".join(["zzz"] * rng.randint(0, 90))
+    texts = [" ".join(f"{unknown()} {items[rng.randrange(40)][1]}" for _ in range(12)) for _ in range(40)]
+    (words,), first = plain_words(*text_buffer(pa.array(texts)))
+    index = ItemIndex.build(items)
+    found, whole = index.candidates(words, first, piece), index.candidates(words, first, len(words))
+    assert found.keys() == whole.keys() >= {(t, k) for t, text in enumerate(texts) for k, item in items if item in text}
+    assert list(map(found.get, whole)) == pytest.approx(list(whole.values()))
