@@ -77,7 +77,7 @@ class QualityModel:
     temperature: float
 
 
-def _word_vectors(texts: DataFrame, tasks: int = 16) -> np.ndarray:
+def _word_vectors(texts: DataFrame) -> np.ndarray:
     """The context sums of all buckets over ``texts``, scaled to length one."""
 
     signatures = _signatures()
@@ -96,7 +96,7 @@ def _word_vectors(texts: DataFrame, tasks: int = 16) -> np.ndarray:
             total += _sums(around[order], buckets[order], BUCKETS)
         return total.ravel()
 
-    rows = documents.summed(texts.repartition(tasks), count)
+    rows = documents.summed(texts, count, parts=256)
     rows = np.resize(rows, (BUCKETS, WIDTH)) if len(rows) else np.zeros((BUCKETS, WIDTH), np.float32)
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
 
@@ -146,11 +146,12 @@ def _temperature(logits: np.ndarray, y: np.ndarray) -> float:
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 for good).
 
-    A fifth of the sampled texts is kept for the temperature; copies of a text
+    The word vectors need no labels and come from all of ``docs``, the network from
+    ``sample_rows`` labelled texts at most.  A fifth of the sampled texts is kept for the temperature; copies of a text
     fall on one side.  Without any labelled text the score is one half.
     """
     sample = documents.labelled_sample(docs, labels, sample_rows).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5))).persist()
-    vectors = _word_vectors(sample.select("text"))
+    vectors = _word_vectors(docs.select("text"))
     pooled = documents.with_text_columns(
         sample, lambda data, offsets: [pa.array([x.tobytes() for x in _pooled(vectors, data, offsets)], pa.binary())], "pooled binary")
     rows = pooled.select("pooled", "label", "part").collect()

@@ -2,7 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 from gamelens.llm import quality, toxicity
+from gamelens.llm.hashing import text_buffer
 
 SCHEMA = "doc_id long, text string, toxicity string, quality int"
 
@@ -50,3 +53,10 @@ def test_segments_match_all_pairs_search():
         assert abs(max((s for _, _, s in found), default=0) - max(best, 0)) < 1e-9
         assert all(abs(sum(scores[a:b]) - s) < 1e-9 for a, b, s in found)
         assert all(x[1] <= y[0] for x, y in zip(found, found[1:]))
+
+
+def test_words_of_unlabelled_texts_have_vectors(spark):
+    docs = spark.createDataFrame([(1, "good words here"), (2, "bad words there"), (3, "unlabelled zebra crossing"), (4, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, label int")
+    buckets, _ = quality._tokens(*text_buffer(pa.array(["unlabelled zebra crossing"])))
+    assert quality.fit(docs, labels).vectors[buckets].any(axis=1).all()
