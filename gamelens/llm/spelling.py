@@ -9,6 +9,7 @@ laid side by side, in padded matrices of letters that are compared block against
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -18,87 +19,90 @@ from pyspark.sql import functions as F
 from gamelens.llm.documents import shard_count
 from gamelens.session import materialized
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Letters that a word must have, and how often it must occur.
 MIN_LETTERS, MIN_COUNT = 5, 3
 #: How many times as frequent a variant must be to count as the proper form.
 FORM_RATIO = 2
 SEGMENTS = 3
-#: Words compared at once; cells of one comparison are bounded too, for long words.
-BLOCK, BLOCK_CELLS = 128, 1 << 22
+#: Words of a block, and cells of the matrices that are compared at once.
+BLOCK, CELLS = 128, 1 << 20
 #: Words that share a key and are compared by one task, and rows of a task.
 HOT_WORDS, SHARD_ROWS = 1 << 12, 1 << 17
 
 
-def words(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``word`` for every run of Latin letters in ``text``, with A-Z in lower case.
+def words(docs: DataFrame, min_letters: int = 1) -> DataFrame:
+    """``doc_id`` and ``word`` for every run of at least ``min_letters`` Latin letters in ``text``, with A-Z in lower case.
 
     Reads whole texts; null and empty ones have no words.
     """
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("word"))
+    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(f"{LETTER}{{{min_letters},}}"), F.lit(0))).alias("word"))
     plain = F.octet_length("word") == F.length("word")
     return runs.withColumn("word", F.when(plain, F.lower("word")).otherwise(F.translate("word", CAPITALS, CAPITALS.lower())))
 
 
-def _matrix(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, fill: int, right: bool) -> np.ndarray:
-    """The letters of words, one word a column, filled up at the end (or, for ``right``, at the start, last letter first)."""
-    at = np.arange(sizes.max())[:, None]
-    place = (starts + sizes - 1 - at) if right else (starts + at)
-    return np.where(at < sizes, letters[np.clip(place, 0, len(letters) - 1)], letters.dtype.type(fill))
+def _tiles(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Start and size of the two blocks of every comparison within groups of sorted rows."""
+    single = counts <= BLOCK
+    tiles = [np.stack([starts[single], counts[single]] * 2, axis=1)]
+    for start, count in zip(starts[~single].tolist(), counts[~single].tolist(), strict=True):
+        blocks = [(at, min(BLOCK, start + count - at)) for at in range(start, start + count, BLOCK)]
+        tiles.append(np.array([(*a, *b) for a, b in combinations_with_replacement(blocks, 2)]))
+    return np.concatenate(tiles)
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Rows up to the first difference, for every column of ``a`` with every column of ``b``."""
-    rows = min(len(a), len(b))
-    same = a[:rows, :, None] == b[:rows, None, :]
-    return np.logical_and.accumulate(same, axis=0).sum(axis=0, dtype=np.int32)
+def _common(letters: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, ends: np.ndarray, step: int) -> np.ndarray:
+    """Letters up to the first difference between each word of ``left`` and each of ``right``, tile by tile.
 
-
-def _cuts(keys: np.ndarray, sizes: np.ndarray) -> list[int]:
-    """Starts of blocks of sorted rows, at a new key where one is near."""
-    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-    cuts = [0]
-    while cuts[-1] < len(keys):
-        most = min(BLOCK, max(1, int((BLOCK_CELLS // max(1, sizes[min(cuts[-1] + BLOCK, len(sizes)) - 1])) ** 0.5)))
-        end = min(cuts[-1] + most, len(keys))
-        key = int(new[np.searchsorted(new, end, "right") - 1])
-        cuts.append(key if key > cuts[-1] else end)
-    return cuts
+    Words are read from ``ends`` on, forwards or backwards by ``step``.
+    """
+    a, b = left[:, :, None], right[:, None, :]
+    length = np.zeros(np.broadcast_shapes(a.shape, b.shape), np.int32)
+    alive, last = np.ones(length.shape, bool), len(letters) - 1
+    for k in range(int(sizes[left].max())):
+        own, other = (np.where(k < sizes[x], letters[np.clip(ends[x] + step * k, 0, last)], fill) for x, fill in ((left, -1), (right, -2)))
+        alive &= own[:, :, None] == other[:, None, :]
+        if not alive.any():
+            break
+        length += alive
+    return length
 
 
 def _compare(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Indices of near words among the rows of a shard, each pair once.
 
-    Rows of a key lie next to each other.  A pair is reported for the part that holds the first
-    difference, and by the task that has the blocks of both words.
+    The words of a key fill a tile, and tiles of one width are compared together.  A pair
+    is reported for the part that holds the first difference, and by the task
+    that has the blocks of both words.
     """
     texts = group["word"].to_pylist()
-    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    letters = letters.astype(np.uint8) if letters.max(initial=0) < 256 else letters
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int32)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    starts = np.cumsum(sizes) - sizes
+    first = np.cumsum(sizes) - sizes
     size, part, key, home, mixed = (group[c].to_numpy() for c in ("size", "part", "key", "home", "mixed"))
     order = np.lexsort((key, size))
-    same = key[order][1:] == key[order][:-1]
-    order = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
-    if not len(order):
-        return
-    cuts = _cuts(key[order], sizes[order])
-    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-        left = order[a:b]
-        for c, d in zip(cuts[i:-1], cuts[i + 1:], strict=True):
-            right = order[c:d]
-            if c > a and key[right[0]] != key[left[-1]]:
-                break
-            prefix, suffix = (_common(_matrix(letters, starts[left], sizes[left], 0, turned),
-                                      _matrix(letters, starts[right], sizes[right], 1, turned)) for turned in (False, True))
-            longer = np.maximum(sizes[left][:, None], sizes[right])
-            x, y = np.nonzero((prefix + suffix >= longer - 1) & (key[left][:, None] == key[right]))
-            first, u, v = prefix[x, y], left[x], right[y]
+    starts = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]]))
+    counts = np.diff(np.append(starts, len(order)))
+    tiles = _tiles(starts[counts > 1], counts[counts > 1])
+    width = 1 << np.ceil(np.log2(np.maximum(tiles[:, 1], tiles[:, 3]))).astype(int)
+    for w in np.unique(width).tolist():
+        same, at = tiles[width == w], 0
+        while at < len(same):
+            longest = int(sizes[order[same[at, 0]]]) + 1
+            chosen = same[at:at + max(1, CELLS // (w * (w + longest)))]
+            at += len(chosen)
+            own, other = (np.minimum(chosen[:, c, None] + np.arange(w), len(order) - 1) for c in (0, 2))
+            left, right = order[own], order[other]
+            prefix = _common(letters, sizes, left, right, first, 1)
+            suffix = _common(letters, sizes, left, right, first + sizes - 1, -1)
+            longer = np.maximum(sizes[left][:, :, None], sizes[right][:, None, :])
+            inside = (np.arange(w) < chosen[:, 1, None])[:, :, None] & (np.arange(w) < chosen[:, 3, None])[:, None, :]
+            t, x, y = np.nonzero((prefix + suffix >= longer - 1) & inside & (own[:, :, None] < other[:, None, :]))
+            u, v, p = left[t, x], right[t, y], prefix[t, x, y]
             low, high = size[u] * part[u] // SEGMENTS, size[u] * (part[u] + 1) // SEGMENTS
-            once = (first >= low) & ((first < high) | (part[u] == SEGMENTS - 1)) & (np.minimum(sizes[u], sizes[v]) == size[u])
-            once &= ((home[u] != home[v]) == mixed[u]) & ((c > a) | (x < y))
+            once = (p >= low) & ((p < high) | (part[u] == SEGMENTS - 1)) & (np.minimum(sizes[u], sizes[v]) == size[u])
+            once &= (home[u] != home[v]) == mixed[u]
             yield u[once], v[once]
 
 
@@ -132,6 +136,7 @@ def near_words(counted: DataFrame, hot_words: int = HOT_WORDS, shard_rows: int =
 
     return (placed.withColumn("shard", F.pmod("key", F.lit(shards)))
             .select("word", "n", "size", "part", "key", "home", "mixed", "shard")
+            .repartition(shards, "shard")  # by number, so that small shards are not put into one task
             .groupBy("shard").applyInArrow(compare, "word string, near string, near_n long"))
 
 
