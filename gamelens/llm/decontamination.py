@@ -28,8 +28,9 @@ CANDIDATE_SHARE = 0.7
 #: Share of the question's and of the answer's word triples that a text must hold.
 OVERLAP = 0.6
 BLOCKS = 16
-#: Terms whose postings are read at once.
-PIECE = 1 << 17
+#: Postings read at once, and bytes of texts searched at once.
+POSTINGS = 1 << 18
+TEXT_BYTES = 1 << 20
 #: Bytes of items in one index; larger benchmarks are searched index by index.
 INDEX_BYTES = 16 << 20
 ADDED = "benchmark_items array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
@@ -90,52 +91,57 @@ class ItemIndex:
         return cls([i for i, _ in rows], parts, HashTable(terms),
                    np.searchsorted(term, np.arange(len(terms) + 1)), item, weights, block_max, thresholds)
 
-    def candidates(self, words: np.ndarray, first: np.ndarray, piece: int = PIECE) -> dict[tuple[int, int], float]:
-        """(text, item) -> an upper bound of the best score, for every pair that reaches the item's threshold."""
+    def candidates(self, words: np.ndarray, first: np.ndarray, postings: int = POSTINGS) -> dict[tuple[int, int], float]:
+        """(text, item) -> an upper bound of the best score, for every pair that reaches the item's threshold.
+
+        Whole stretches with about ``postings`` postings are read at once.
+        """
         found: dict[tuple[int, int], float] = {}
-        n = -(-np.diff(first) // STRETCH)
-        stretch_of_text = np.concatenate([[0], np.cumsum(n + 1)])  # an empty stretch ends each text
+        stretch_of_text = np.concatenate([[0], np.cumsum(-(-np.diff(first) // STRETCH))])
         at, term = self.terms.find(words)
-        if not len(at):
-            return found
         text = np.searchsorted(first, at, "right") - 1
-        stretch = stretch_of_text[text] + (at - first[text]) // STRETCH
-        begins = np.flatnonzero(np.concatenate([[True], stretch[1:] != stretch[:-1]]))
-        bound = np.zeros((stretch_of_text[-1] + 1, BLOCKS), np.float32)
-        bound[stretch[begins]] = np.add.reduceat(self.block_max[term], begins, axis=0)
-        least = np.full(BLOCKS, np.inf)
-        np.minimum.at(least, np.arange(len(self.ids)) * BLOCKS // len(self.ids), self.thresholds)
-        open_ = bound[:-1] + bound[1:] >= least
-        alive = np.zeros(bound.shape, bool)
-        alive[:-1], alive[1:] = open_, open_ | np.concatenate([open_[1:], np.zeros((1, BLOCKS), bool)])
-        read = alive[stretch].any(axis=1)
-        stretch, term = stretch[read], term[read]
-        size = self.starts[term + 1] - self.starts[term]
+        inside = (at - first[text]) // STRETCH
+        stretch = stretch_of_text[text] + inside
+        read = np.cumsum(self.starts[term + 1] - self.starts[term])
         b = 0
         while b < len(stretch):
-            # Whole stretches only, from the last one of the piece before, so that all neighbours meet.
+            # From the last stretch of the step before, so that all neighbours meet.
             a = int(np.searchsorted(stretch, stretch[b - 1])) if b else 0
-            b = int(np.searchsorted(stretch, stretch[min(max(a + piece, b), len(stretch) - 1)], "right"))
-            posting = np.repeat(self.starts[term[a:b]] - np.cumsum(size[a:b]) + size[a:b], size[a:b]) + np.arange(size[a:b].sum())
-            place, item = np.repeat(stretch[a:b], size[a:b]), self.items[posting]
-            live = alive[place, item * BLOCKS // len(self.ids)]
-            low, cells = stretch[a], (stretch[b - 1] - stretch[a] + 2) * len(self.ids)
-            key = (place[live] - low) * len(self.ids) + item[live]
-            if cells <= 1 << 24:
-                score = np.bincount(key, self.weights[posting[live]], minlength=cells).reshape(-1, len(self.ids))
-                left, item = np.nonzero(score[:-1] + score[1:] >= self.thresholds)
-                value = score[left, item] + score[left + 1, item]
-            else:
-                key, inverse = np.unique(np.concatenate([key, key - len(self.ids)]), return_inverse=True)
-                total = np.bincount(inverse, np.tile(self.weights[posting[live]], 2))
-                left, item = np.divmod(key, len(self.ids))
-                kept = total >= self.thresholds[item]
-                left, item, value = left[kept], item[kept], total[kept]
-            owner = np.searchsorted(stretch_of_text, np.maximum(left + low, 0), "right") - 1
-            for pair, v in zip(zip(owner.tolist(), item.tolist(), strict=True), value.tolist(), strict=True):
-                found[pair] = max(v, found.get(pair, 0.0))
+            b = max(b, int(np.searchsorted(read, (read[a - 1] if a else 0) + postings)))
+            b = int(np.searchsorted(stretch, stretch[min(b, len(stretch) - 1)], "right"))
+            left, item, score = self._reached(stretch[a:b], inside[a:b] > 0, term[a:b])
+            owner = np.searchsorted(stretch_of_text, left, "right") - 1
+            for pair, value in zip(zip(owner.tolist(), item.tolist(), strict=True), score.tolist(), strict=True):
+                found[pair] = max(value, found.get(pair, 0.0))
         return found
 
+    def _reached(self, stretch: np.ndarray, follows: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items that two neighbouring stretches may hold: the first of the two, the item and the score.
+
+        ``stretch`` rises; ``follows`` tells terms whose stretch is not the first of its text.
+        """
+        low, n = stretch[0], len(self.ids)
+        begins = np.flatnonzero(np.concatenate([[True], stretch[1:] != stretch[:-1]]))
+        bound = np.zeros((stretch[-1] - low + 3, BLOCKS), np.float32)  # an empty stretch on both sides
+        bound[stretch[begins] - low + 1] = np.add.reduceat(self.block_max[term], begins, axis=0)
+        least = np.full(BLOCKS, np.inf)
+        np.minimum.at(least, np.arange(n) * BLOCKS // n, self.thresholds)
+        open_ = bound[:-1] + bound[1:] >= least
+        alive = (open_[:-1] | open_[1:])[stretch - low]
+        some = alive.any(axis=1)
+        stretch, follows, term, alive = stretch[some], follows[some], term[some], alive[some]
+        size = self.starts[term + 1] - self.starts[term]
+        posting = np.repeat(self.starts[term] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        place = np.repeat(np.arange(len(term)), size)
+        live = alive[place, self.items[posting] * BLOCKS // n]
+        posting, place = posting[live], place[live]
+        key, later = stretch[place] * n + self.items[posting], follows[place]
+        pairs, inverse = np.unique(np.concatenate([key, key[later] - n]), return_inverse=True)
+        score = np.bincount(inverse, np.concatenate([self.weights[posting], self.weights[posting[later]]]), minlength=len(pairs))
+        left, item = np.divmod(pairs, n)
+        kept = score >= self.thresholds[item]
+        return left[kept], item[kept], score[kept]
+
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
         """Per text the verified items."""
         (words,), first = plain_words(data, offsets)
@@ -172,7 +178,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_B
         name = "benchmark_items" if not shard else "more_benchmark_items"
         compute = lambda data, offsets, index=index: [
             pa.array(index.matches(data, offsets) if index else [[] for _ in offsets[1:]], kind)]
-        found = documents.with_text_columns(found or docs, compute, ADDED.replace("benchmark_items", name))
+        found = documents.with_text_columns(found or docs, compute, ADDED.replace("benchmark_items", name), TEXT_BYTES)
         if shard:
             found = found.select(*columns, F.concat("benchmark_items", name).alias("benchmark_items"))
     return found

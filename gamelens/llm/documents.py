@@ -30,8 +30,9 @@ def shard_count(size: int, shard_bytes: int) -> int:
     return max(1, math.ceil(size / shard_bytes))
 
 
-def with_text_columns(docs: DataFrame, compute: Callable[[np.ndarray, np.ndarray], list[pa.Array]], added: str) -> DataFrame:
-    """``docs`` with columns computed from blocks of its texts.
+def with_text_columns(docs: DataFrame, compute: Callable[[np.ndarray, np.ndarray], list[pa.Array]], added: str,
+                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` with columns computed from blocks of its texts, of ``block_bytes`` or of one text.
 
     ``compute`` gets the bytes of a block's texts and their offsets and returns
     one array for each column of ``added`` (a DDL string).  A column of ``docs``
@@ -42,7 +43,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[[np.ndarray, np.ndarray
     schema = StructType([*docs.schema.fields, *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, BLOCK_BYTES):
+        for block in blocks(batches, block_bytes):
             yield pa.RecordBatch.from_arrays([*block.columns, *compute(*text_buffer(block["text"]))], schema.names)
 
     return docs.mapInArrow(run, schema)

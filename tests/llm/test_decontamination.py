@@ -1,11 +1,12 @@
 """Benchmark items in texts against a direct count of shared word triples. All texts are made up."""
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 
-from gamelens.llm.decontamination import ItemIndex, find_items, question_and_answer
+from gamelens.llm.decontamination import TEXT_BYTES, ItemIndex, find_items, question_and_answer
 from gamelens.llm.hashing import text_buffer
 from gamelens.llm.words import plain_words
 
@@ -34,8 +35,8 @@ def test_finds_items_anywhere_and_only_them(spark):
     assert all(r.benchmark_items == [] for r in find_items(docs, benchmark.limit(0)).collect())
 
 
-@pytest.mark.parametrize("piece", [1, 50, 100, 129, 400])
-def test_items_across_the_cuts_between_pieces_are_found(piece):
+@pytest.mark.parametrize("postings", [1, 200, 1000, 1290, 4000])
+def test_items_across_the_cuts_between_steps_are_found(postings):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choice("aeiklmnorst") for _ in range(6)) for _ in range(400)]
     items = [(k, " ".join(rng.choice(vocabulary) for _ in range(60))) for k in range(40)]
@@ -43,6 +44,18 @@ def test_items_across_the_cuts_between_pieces_are_found(piece):
     texts = [" ".join(f"{unknown()} {items[rng.randrange(40)][1]}" for _ in range(12)) for _ in range(40)]
     (words,), first = plain_words(*text_buffer(pa.array(texts)))
     index = ItemIndex.build(items)
-    found, whole = index.candidates(words, first, piece), index.candidates(words, first, len(words))
+    found, whole = index.candidates(words, first, postings), index.candidates(words, first, 1 << 40)
     assert found.keys() == whole.keys() >= {(t, k) for t, text in enumerate(texts) for k, item in items if item in text}
     assert list(map(found.get, whole)) == pytest.approx(list(whole.values()))
+
+
+def test_memory_is_bounded_for_common_words():
+    """Every word of the text is in all of the items, so each has many postings."""
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choice("aeiklmnorst") for _ in range(5)) for _ in range(60)]
+    index = ItemIndex.build([(k, " ".join(rng.sample(vocabulary, 50)) + f" own{k}") for k in range(500)])
+    data, offsets = text_buffer(pa.array([" ".join(rng.choices(vocabulary, k=TEXT_BYTES // 6))]))
+    tracemalloc.start()
+    index.matches(data, offsets)
+    assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    tracemalloc.stop()
