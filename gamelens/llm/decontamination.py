@@ -97,11 +97,10 @@ class ItemIndex:
         Whole stretches with about ``postings`` postings are read at once.
         """
         found: dict[tuple[int, int], float] = {}
-        stretch_of_text = np.concatenate([[0], np.cumsum(-(-np.diff(first) // STRETCH))])
+        stretch_of_text = np.concatenate([[0], np.cumsum(-(-np.diff(first) // STRETCH) + 1)])  # an empty stretch ends each text
         at, term = self.terms.find(words)
         text = np.searchsorted(first, at, "right") - 1
-        inside = (at - first[text]) // STRETCH
-        stretch = stretch_of_text[text] + inside
+        stretch = stretch_of_text[text] + (at - first[text]) // STRETCH
         read = np.cumsum(self.starts[term + 1] - self.starts[term])
         b = 0
         while b < len(stretch):
@@ -109,16 +108,16 @@ class ItemIndex:
             a = int(np.searchsorted(stretch, stretch[b - 1])) if b else 0
             b = max(b, int(np.searchsorted(read, (read[a - 1] if a else 0) + postings)))
             b = int(np.searchsorted(stretch, stretch[min(b, len(stretch) - 1)], "right"))
-            left, item, score = self._reached(stretch[a:b], inside[a:b] > 0, term[a:b])
+            left, item, score = self._reached(stretch[a:b], term[a:b])
             owner = np.searchsorted(stretch_of_text, left, "right") - 1
             for pair, value in zip(zip(owner.tolist(), item.tolist(), strict=True), score.tolist(), strict=True):
                 found[pair] = max(value, found.get(pair, 0.0))
         return found
 
-    def _reached(self, stretch: np.ndarray, follows: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Items that two neighbouring stretches may hold: the first of the two, the item and the score.
+    def _reached(self, stretch: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items that two neighbouring stretches may hold: the first of the two with a shared term, the item and the score.
 
-        ``stretch`` rises; ``follows`` tells terms whose stretch is not the first of its text.
+        ``stretch`` is the stretch of each term, rising.
         """
         low, n = stretch[0], len(self.ids)
         begins = np.flatnonzero(np.concatenate([[True], stretch[1:] != stretch[:-1]]))
@@ -129,16 +128,19 @@ class ItemIndex:
         open_ = bound[:-1] + bound[1:] >= least
         alive = (open_[:-1] | open_[1:])[stretch - low]
         some = alive.any(axis=1)
-        stretch, follows, term, alive = stretch[some], follows[some], term[some], alive[some]
+        stretch, term, alive = stretch[some], term[some], alive[some]
         size = self.starts[term + 1] - self.starts[term]
         posting = np.repeat(self.starts[term] - np.cumsum(size) + size, size) + np.arange(size.sum())
         place = np.repeat(np.arange(len(term)), size)
         live = alive[place, self.items[posting] * BLOCKS // n]
-        posting, place = posting[live], place[live]
-        key, later = stretch[place] * n + self.items[posting], follows[place]
-        pairs, inverse = np.unique(np.concatenate([key, key[later] - n]), return_inverse=True)
-        score = np.bincount(inverse, np.concatenate([self.weights[posting], self.weights[posting[later]]]), minlength=len(pairs))
-        left, item = np.divmod(pairs, n)
+        key, weight = (stretch[place] * n + self.items[posting])[live], self.weights[posting[live]]
+        order = np.argsort(key)
+        key = key[order]
+        begins = np.flatnonzero(np.concatenate([[len(key) > 0], key[1:] != key[:-1]]))
+        key, score = key[begins], np.add.reduceat(weight[order], begins) if len(begins) else weight
+        following = np.minimum(np.searchsorted(key, key + n), len(key) - 1)
+        score = score + np.where(key[following] == key + n, score[following], 0)
+        left, item = np.divmod(key, n)
         kept = score >= self.thresholds[item]
         return left[kept], item[kept], score[kept]
 
