@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamelens.operators.reviews import with_review_date
+from gamelens.operators.reviews import latest_versions, with_review_date
 from gamelens.session import new_run_dir
 from gamelens.sources.parquet import write_table
 from gamelens.sources.tables import REVIEWS_SCHEMA, read_table
@@ -53,17 +53,6 @@ def ingest_reviews(spark: SparkSession, folder: str, target: str | None = None,
 COMMITS = "_commits"
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per review_id: the version with the greatest ``scraped_at``.
-
-    Versions with equal id and fetch time are identical, so any of them is
-    the answer.  Partial aggregation drops older versions before the shuffle.
-    """
-    cols = rows.columns
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("scraped_at"))
-    return rows.groupBy("review_id").agg(best.alias("v")).select("v.*")
-
-
 def committed_batches(spark: SparkSession, table: str) -> list[dict]:
     """The commit log of a latest-version table, oldest first."""
     try:

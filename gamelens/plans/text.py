@@ -71,7 +71,7 @@ def prepare_reviews_job(spark: SparkSession, raw_csv: str, target: str,
     The export is read by header with multi-line quoted fields.  An existing
     target is refused unless ``mode`` says otherwise.  Returns the written table.
     """
-    raw = read_csv(spark, raw_csv, multiline=True, schema=REVIEWS_SCHEMA)
+    raw = read_csv(spark, raw_csv, multiline=True, schema=REVIEWS_SCHEMA, keep_empty=True)
     write_table(prepare_reviews_frame(raw), target, mode)
     return spark.read.parquet(target)
 

@@ -21,19 +21,22 @@ NO_TEXT = "\uffff"
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True,
-             schema: T.StructType | None = None, infer: bool = False) -> DataFrame:
+             schema: T.StructType | None = None, infer: bool = False, keep_empty: bool = False) -> DataFrame:
     """Read CSV with a header line.
 
     ``multiline=True`` reads quoted fields that hold separators, doubled quotes
     and line breaks (the quote doubles as its own escape).  ``multiline=False``
-    reads one record per line with the default backslash escape.  With a
+    reads one record per line with the default backslash escape.  Empty fields are
+    NULL, quoted or not; with ``keep_empty`` quoted ones are empty strings.  With a
     ``schema`` the text columns are cast by name; without one every column
     stays text unless ``infer`` is set.
     """
     reader = spark.read.option("header", True).option("inferSchema", infer)
     if multiline:
         reader = (reader.option("multiLine", True).option("quote", '"')
-                  .option("escape", '"').option("nullValue", NO_TEXT))
+                  .option("escape", '"'))
+    if keep_empty:
+        reader = reader.option("nullValue", NO_TEXT)
     df = reader.csv(path)
     return cast_by_name(df, schema) if schema is not None else df
 
@@ -52,7 +55,7 @@ def cast_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, multiline: bool = True, mode: str = "errorifexists") -> None:
-    """Write CSV that ``read_csv`` reads back unchanged.
+    """Write CSV that ``read_csv`` with ``keep_empty`` reads back unchanged.
 
     With ``multiline=True`` text that holds separators, quotes or line breaks
     is quoted and its quotes are doubled, and the empty string is ``""``;
