@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamelens.operators import catalog as ops
-from gamelens.sources.tables import read_table
+from gamelens.operators import titles
+from gamelens.session import new_run_dir
+from gamelens.sources.parquet import write_table
+from gamelens.sources.tables import read_table, table_path
 
 DEFAULT_KEYWORD = "co-op"
 DEFAULT_PATTERN = "co_op"
@@ -59,3 +62,30 @@ def chart_cards(spark: SparkSession, folder: str, genre: str = DEFAULT_GENRE,
 def validate_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return ops.validate_rankings(read_table(spark, folder, "game_rankings"),
                                  read_table(spark, folder, "game_catalog", ["name"]))
+
+
+def ingest_catalog(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the catalog with typed columns as a table, to filter and sort games by; returns that table."""
+    path = target or new_run_dir(spark, "typed-catalog")
+    write_table(titles.typed_catalog(read_table(spark, folder, "game_catalog")), path)
+    return spark.read.parquet(path)
+
+
+def match_titles_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog name meant by each review or chart title that the catalog spells differently."""
+    return titles.match_titles(read_table(spark, folder, "game_reviews", ["game_name"]),
+                               read_table(spark, folder, "game_rankings", ["game_name"]),
+                               read_table(spark, folder, "game_catalog", ["name"]))
+
+
+def build_review_charts_job(spark: SparkSession, folder: str, target_folder: str | None = None) -> DataFrame:
+    """Rebuild every genre's review chart and write it as the chart table of ``target_folder``.
+
+    Chart lookups over that folder read it in place of the stored charts.
+    """
+    target = target_folder or new_run_dir(spark, "review-charts")
+    charts = titles.review_charts(read_table(spark, folder, "game_reviews", ["game_name"]),
+                                  read_table(spark, folder, "game_catalog", ["name", "genres"]),
+                                  read_table(spark, folder, "game_rankings", ["genre"]))
+    write_table(charts, table_path(target, "game_rankings"))
+    return read_table(spark, target, "game_rankings")

@@ -13,7 +13,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.functions.labels import KNOWN_LABELS, encode_label
@@ -26,6 +26,10 @@ from gamelens.sources.parquet import read_stored_reviews, write_table
 from gamelens.sources.tables import read_table
 
 
+# A refreshed model learns from reviews fetched before this time and is tested on later ones.
+REFRESH_UNTIL = "2024-01-01"
+
+
 @dataclass
 class TrainedModel:
     model_dir: str
@@ -81,10 +85,26 @@ def trained_model(spark: SparkSession, folder: str) -> TrainedModel:
     return known or _train(spark, folder, cleaned_table(spark, folder), new_run_dir(spark, "sentiment-model"))
 
 
+VERSIONS_SCHEMA = "name string, saved_at timestamp, n_train bigint"
+
+
+def add_model(spark: SparkSession, models_dir: str, name: str, n_train: int) -> None:
+    """List the whole model saved as ``name`` in ``models_dir``; from then on it is the folder's model.
+
+    Until then sessions find the model before it, so a failure while saving leaves a usable one.
+    """
+    row = spark.createDataFrame([(name, n_train)], "name string, n_train bigint")
+    write_table(row.select("name", F.current_timestamp().alias("saved_at"), "n_train").coalesce(1), f"{models_dir}/versions", mode="append")
+
+
+def _newest(spark: SparkSession, models_dir: str) -> Row:
+    versions = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{models_dir}/versions")
+    return versions.agg(F.max_by(F.struct("name", "n_train"), "saved_at").alias("v")).first().v
+
+
 def newest_model(spark: SparkSession, models_dir: str) -> str:
-    """The path of the model that ``train_sentiment_job`` saved last in ``models_dir``."""
-    name = spark.read.parquet(f"{models_dir}/versions").agg(F.max_by("name", "saved_at")).first()[0]
-    return f"{models_dir}/{name}/model"
+    """The path of the model that was added last to ``models_dir``."""
+    return f"{models_dir}/{_newest(spark, models_dir).name}/model"
 
 
 _EVAL_SCHEMA = ("n_train bigint, n_test bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
@@ -121,13 +141,49 @@ def train_sentiment_job(spark: SparkSession, folder: str, models_dir: str | None
     name = f"sentiment-{uuid.uuid4().hex[:12]}"
     base = f"{models_dir}/{name}" if models_dir else new_run_dir(spark, "sentiment-model")
     trained = _train(spark, folder, prepare_review_table(spark, folder), base, grid)
+    found = evaluate_split(spark, ops.load_model(trained.model_dir), trained.cleaned_dir)
     if models_dir:
-        spark.range(1).select(F.lit(name).alias("name"), F.current_timestamp().alias("saved_at")) \
-            .write.mode("append").parquet(f"{models_dir}/versions")
-    model = ops.load_model(trained.model_dir)
-    return evaluate_split(spark, model, trained.cleaned_dir).select(
-        "n_train", "n_test", "tp", "fp", "fn", "tn", "precision", "recall", "f1",
-        "balanced_accuracy", "auc")
+        add_model(spark, models_dir, name, found.first().n_train)
+    return found.select("n_train", "n_test", "tp", "fp", "fn", "tn", "precision", "recall", "f1",
+                        "balanced_accuracy", "auc")
+
+
+def _labelled_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    reviews = read_table(spark, folder, "game_reviews", ["review", "recommendation", "scraped_at"])
+    return reviews.where(F.col("review").isNotNull() & F.col("recommendation").isin(*KNOWN_LABELS))
+
+
+def fit_until(spark: SparkSession, folder: str, until: str) -> tuple[PipelineModel, int]:
+    """A classifier with the fixed setting, fitted on all labelled reviews fetched before ``until``, and their number."""
+    train = feats.cleaned_reviews(_labelled_reviews(spark, folder).where(F.col("scraped_at") < F.to_timestamp(F.lit(until))))
+    return ops.train_classifier(train), train.count()
+
+
+def save_to_models(spark: SparkSession, models_dir: str, model: PipelineModel, n_train: int) -> None:
+    """Save a model in a folder of its own in ``models_dir``, then make it the folder's model."""
+    name = f"sentiment-{uuid.uuid4().hex[:12]}"
+    ops.save_model(model, f"{models_dir}/{name}/model")
+    add_model(spark, models_dir, name, n_train)
+
+
+def refresh_sentiment_model_job(spark: SparkSession, folder: str, models_dir: str, until: str = REFRESH_UNTIL) -> DataFrame:
+    """Train on the reviews fetched before ``until`` and keep the better of the new and the stored model.
+
+    Both are scored on the reviews fetched from ``until`` on.  The new model
+    becomes that of ``models_dir`` only if its ROC area is higher.  Returns a row for each model: ``stored`` and ``new``.
+    """
+    stored = _newest(spark, models_dir)
+    new, n_new = fit_until(spark, folder, until)
+    test = (_labelled_reviews(spark, folder).where(F.col("scraped_at") >= F.to_timestamp(F.lit(until)))
+            .withColumn("label", encode_label("recommendation")))
+    n_test = test.count()
+    before, after = (metrics.roc_auc_value(ops.score_reviews(model, test, keep=("label",)))
+                     for model in (ops.load_model(newest_model(spark, models_dir)), new))
+    better = after is not None and after > before
+    if better:
+        save_to_models(spark, models_dir, new, n_new)
+    return spark.createDataFrame([("stored", stored.n_train, n_test, before, not better), ("new", n_new, n_test, after, better)],
+                                 "model string, n_train bigint, n_test bigint, auc double, kept boolean")
 
 
 def train_classifier(spark: SparkSession, folder: str,

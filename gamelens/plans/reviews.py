@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gamelens.operators import popularity, reviews as ops
+from gamelens.operators import highlights, popularity, reviews as ops
+from gamelens.operators.recommend import recommend_games
 from gamelens.sources.parquet import read_stored_reviews
 from gamelens.sources.tables import read_table, table_path
 
@@ -14,6 +16,8 @@ DEFAULT_END = "2024-03-31"
 # Default window of the review listing: the first ten days of January 2024.
 LISTING_START = "2024-01-02"
 LISTING_END = "2024-01-10"
+# Reviews fetched before this time teach the recommender; later ones can test it.
+RECOMMEND_UNTIL = "2024-01-01"
 
 
 def popular_games(spark: SparkSession, folder: str, start: str = DEFAULT_START,
@@ -75,3 +79,24 @@ def drop_null_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The stored review table with only its text and label columns."""
     return read_stored_reviews(spark, table_path(folder, "game_reviews"))
+
+
+def review_helpfulness_by_game(spark: SparkSession, folder: str) -> DataFrame:
+    """Per game, median and 90th percentile of helpful votes and hours played of its reviews."""
+    return highlights.review_helpfulness(read_table(spark, folder, "game_reviews"))
+
+
+def most_helpful_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's ten reviews with the most helpful votes, as its page shows them."""
+    return highlights.most_helpful_reviews(read_table(spark, folder, "game_reviews"))
+
+
+def complaint_words_by_game(spark: SparkSession, folder: str) -> DataFrame:
+    """For each game, the ten words that set its negative reviews apart."""
+    return highlights.complaint_words(read_table(spark, folder, "game_reviews", ["game_name", "review", "recommendation"]))
+
+
+def recommend_games_job(spark: SparkSession, folder: str, until: str = RECOMMEND_UNTIL) -> DataFrame:
+    """Ten games for every reviewer, learnt from the reviews fetched before ``until``."""
+    reviews = read_table(spark, folder, "game_reviews", ["username", "game_name", "scraped_at"])
+    return recommend_games(reviews.where(F.col("scraped_at") < F.to_timestamp(F.lit(until))))
