@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from gamelens.operators import features as feats
+from gamelens.operators import metrics
 from gamelens.operators import model as ops
 from gamelens.plans import model as jobs
 from gamelens.plans.text import prepare_reviews
@@ -119,3 +120,37 @@ def test_tuning_does_not_depend_on_partitions(spark):
     grid = (ops.Setting(64, max_iter=5), ops.Setting(64, reg_param=10.0, max_iter=5))
     one, many = (ops.tune_classifier(rows.repartition(n), grid) for n in (1, 5))
     assert one.validation_auc == pytest.approx(many.validation_auc, abs=1e-3)
+
+
+def test_saved_model_scores_every_submission_as_before(spark, sf0001):
+    rows = jobs.model_roundtrip(spark, sf0001).collect()
+    assert len(rows) == spark.read.parquet(f"{sf0001}/review_submissions.parquet").count()
+    assert all(r.margin_before == r.margin_after for r in rows)
+    assert len({r.margin_before for r in rows}) > 10
+
+
+def test_best_params_are_those_of_the_saved_model(spark, sf0001):
+    best = jobs.trained_model(spark, sf0001).tuning.best
+    assert [r.asDict() for r in jobs.best_params(spark, sf0001).collect()] == [vars(best)]
+
+
+@pytest.mark.parametrize("stored_until", ["2019-03-01", "2025-01-01"])
+def test_refresh_keeps_the_better_model(spark, sf001, tmp_dir, stored_until):
+    jobs.save_to_models(spark, tmp_dir, *jobs.fit_until(spark, sf001, stored_until))
+    before = jobs.newest_model(spark, tmp_dir)
+    rows = {r.model: r for r in jobs.refresh_sentiment_model_job(spark, sf001, tmp_dir).collect()}
+    better = "new" if rows["new"].auc > rows["stored"].auc else "stored"
+    assert {m for m, r in rows.items() if r.kept} == {better}
+    assert (jobs.newest_model(spark.newSession(), tmp_dir) == before) == (better == "stored")
+    reviews = spark.read.parquet(f"{sf001}/game_reviews.parquet").where("scraped_at >= '2024-01-01' and review is not null")
+    test = feats.labelled(reviews)
+    kept = ops.load_model(jobs.newest_model(spark.newSession(), tmp_dir))
+    assert metrics.roc_auc_value(ops.score_reviews(kept, test, keep=("label",))) == pytest.approx(rows[better].auc)
+    assert rows["new"].auc >= 0.85 and rows["new"].n_test == test.count()
+
+
+def test_a_model_counts_only_once_it_is_whole(spark, fitted, tmp_dir):
+    jobs.save_to_models(spark, tmp_dir, fitted[0], 5)
+    known = jobs.newest_model(spark, tmp_dir)
+    ops.save_model(fitted[0], f"{tmp_dir}/half-written/model")  # as after a failure before the model is listed
+    assert jobs.newest_model(spark, tmp_dir) == known

@@ -78,4 +78,5 @@ def test_watermark_only_drops_rows(spark, sf0001, tmp_dir):
     got = {(r.game_name, r.review_date): r["count"] for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
     exact = {(r.game_name, r.review_date): r["count"] for r in with_review_date(reviews)
              .where(F.col("review_date").isNotNull()).groupBy("game_name", "review_date").count().collect()}
-    assert got and all(0 < n <= exact[k] for k, n in got.items())
+    assert all(0 < n <= exact[k] for k, n in got.items())
+    assert sum(got.values()) > 0.9 * sum(exact.values())
