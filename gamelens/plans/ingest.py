@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,53 +47,74 @@ def ingest_reviews(spark: SparkSession, folder: str, target: str | None = None,
 
 # ----------------------------------------------------------------------------
 # Latest version of every review
+#
+# <table>/rows/<seq>/range=<k>     rows of the id ranges that a merge rewrote
+# <table>/snapshots/<seq>          for each range, the merge that wrote its current rows
+# <table>/commits/<seq>            one entry for each finished merge, written last
 
-COMMITS = "_commits"
+ROWS_PER_RANGE = 1_000_000
+COMMIT_SCHEMA = "seq long, batch string, width long"
 
 
-def committed_batches(spark: SparkSession, table: str) -> list[dict]:
-    """The commit log of a latest-version table, oldest first."""
+def commits(spark: SparkSession, table: str) -> DataFrame:
+    """The finished merges of a latest-version table: ``seq``, ``batch`` and the ``width`` of its id ranges."""
     try:
-        log = (spark.read.schema("seq long, batch string, version string")
-               .option("recursiveFileLookup", True).json(f"{table}/{COMMITS}"))
+        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(f"{table}/commits")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    return [r.asDict() for r in log.orderBy("seq").collect()]
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
 
+def _last_commit(spark: SparkSession, table: str) -> Row | None:
+    return commits(spark, table).agg(F.max_by(F.struct("seq", "width"), "seq").alias("last")).first()["last"]
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    log = committed_batches(spark, table)
-    return log[-1]["version"] if log else None
 
+def _snapshot(spark: SparkSession, table: str, seq: int) -> dict[int, int]:
+    """The merge that wrote the current rows of each id range; one entry for ``ROWS_PER_RANGE`` rows or so."""
+    return {r.id_range: r.written for r in spark.read.parquet(f"{table}/snapshots/{seq:06d}").collect()}
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str) -> str:
-    """Merge one batch of fetched reviews into the table; returns the new version folder.
 
-    The merged rows are written to a new version folder, then a commit entry
-    naming it is written; readers follow the last commit.  A batch already
-    committed is skipped, and a batch interrupted before its commit is simply
-    written again, so reruns and restarts leave the same table.  Batches of
-    one table are merged one at a time, in arrival order.
+def _read_ranges(spark: SparkSession, table: str, written: dict[int, int]) -> DataFrame:
+    if not written:
+        return spark.createDataFrame([], REVIEWS_SCHEMA)
+    return spark.read.schema(REVIEWS_SCHEMA).parquet(*[f"{table}/rows/{seq:06d}/id_range={k}" for k, seq in sorted(written.items())])
+
+
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str, rows_per_range: int = ROWS_PER_RANGE) -> int:
+    """Merge one batch of fetched reviews into the table; returns the number of the merge.
+
+    Only the id ranges that the batch touches are written again.  Ranges are of
+    equal width, set by the first batch so that one holds about ``rows_per_range`` of its rows.
+    New rows are written beside the old ones and count once the merge is listed among the commits.
+    A batch already committed is skipped, and one interrupted before its commit
+    is simply written again, so reruns and restarts leave the same table.
+    Batches of one table are merged one at a time, in arrival order.
     """
-    log = committed_batches(spark, table)
-    if any(entry["batch"] == batch_id for entry in log):
-        return next(e["version"] for e in log if e["batch"] == batch_id)
-    seq = len(log) + 1
+    known = commits(spark, table).where(F.col("batch") == batch_id).first()
+    if known:
+        return known.seq
+    last = _last_commit(spark, table)
     rows = batch.select(*REVIEWS_SCHEMA.fieldNames())
-    if log:
-        rows = spark.read.schema(REVIEWS_SCHEMA).parquet(log[-1]["version"]).unionByName(rows)
-    version = f"{table}/v{seq:06d}"
-    write_table(latest_versions(rows), version, mode="overwrite")
-    entry = json.dumps({"seq": seq, "batch": batch_id, "version": version})
-    spark.createDataFrame([(entry,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{table}/{COMMITS}/{seq:06d}")
-    return version
+    if last:
+        seq, width, written = last.seq + 1, last.width, _snapshot(spark, table, last.seq)
+    else:
+        ids = rows.agg(F.count("*").alias("n"), (F.max("review_id") - F.min("review_id") + 1).alias("span")).first()
+        seq, width, written = 1, max(1, (ids.span or 1) * rows_per_range // max(ids.n, 1)), {}
+    id_range = F.floor(F.col("review_id") / width).cast("long")
+    touched = [r[0] for r in rows.select(id_range).distinct().collect()]
+    merged = latest_versions(_read_ranges(spark, table, {k: written[k] for k in touched if k in written}).unionByName(rows))
+    if touched:
+        write_table(merged.withColumn("id_range", id_range).repartitionByRange("id_range", "review_id"),
+                    f"{table}/rows/{seq:06d}", mode="overwrite", partition_by=["id_range"])
+    current = written | dict.fromkeys(touched, seq)
+    write_table(spark.createDataFrame(list(current.items()), "id_range long, written long").coalesce(1),
+                f"{table}/snapshots/{seq:06d}", mode="overwrite")
+    write_table(spark.createDataFrame([(seq, batch_id, width)], COMMIT_SCHEMA).coalesce(1), f"{table}/commits/{seq:06d}", mode="overwrite")
+    return seq
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    version = current_version(spark, table)
-    if version is None:
-        return spark.createDataFrame([], REVIEWS_SCHEMA)
-    return spark.read.schema(REVIEWS_SCHEMA).parquet(version)
+    """The latest version of every review merged so far."""
+    last = _last_commit(spark, table)
+    return _read_ranges(spark, table, _snapshot(spark, table, last.seq) if last else {})

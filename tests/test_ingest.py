@@ -54,10 +54,26 @@ def test_rerun_and_restart_leave_the_same_table(spark, odd, tmp_dir):
     ingest.merge_batch(spark, table, first, "a")
     before = ingest.read_latest(spark, table).collect()
     ingest.merge_batch(spark, table, first, "a")
-    assert len(ingest.committed_batches(spark, table)) == 1
+    assert ingest.commits(spark, table).count() == 1
     assert sorted(map(tuple, ingest.read_latest(spark, table).collect())) == sorted(map(tuple, before))
-    # A version written without its commit, as after a stop, is simply written again.
-    ingest.latest_versions(rest).write.parquet(f"{table}/v000002")
+    # Rows written without their commit, as after a stop, don't count and are written again.
+    rest.withColumn("id_range", F.lit(0)).write.partitionBy("id_range").parquet(f"{table}/rows/000002")
+    assert ingest.read_latest(spark, table).count() == len(before)
     ingest.merge_batch(spark, table, rest, "b")
     final = ingest.read_latest(spark, table)
     assert final.count() == reviews.select("review_id").distinct().count()
+
+
+def test_a_merge_rewrites_only_the_ranges_it_touches(spark, odd, tmp_dir):
+    reviews = read_table(spark, odd, "game_reviews").dropDuplicates(["review_id"])
+    ids = sorted(r.review_id for r in reviews.select("review_id").collect())
+    table, recent = f"{tmp_dir}/t", reviews.where(F.col("review_id") > ids[-3])
+    ingest.merge_batch(spark, table, reviews, "all", rows_per_range=50)
+    newer = recent.withColumn("scraped_at", F.col("scraped_at") + F.expr("interval 9 years"))
+    ingest.merge_batch(spark, table, newer, "recent")
+    ranges = lambda seq: spark.read.parquet(f"{table}/rows/{seq:06d}").select("id_range").distinct().count()
+    assert ranges(1) > 10 and ranges(2) <= 2
+    found = ingest.read_latest(spark, table)
+    assert found.count() == len(ids) and found.exceptAll(reviews).count() == newer.count() == 2
+    ingest.merge_batch(spark, table, reviews.limit(0), "nothing")
+    assert ingest.read_latest(spark, table).count() == len(ids)
