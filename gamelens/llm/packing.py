@@ -25,6 +25,8 @@ from gamelens.llm.hashing import span_hashes, text_buffer, word_spans
 WINDOW = 4096
 END_ID = 2
 SHARD_BYTES = 6 << 20
+#: Words given to the tokenizer at once, as what it returns takes far more memory than their ids, and turned into ids at once.
+ENCODED_AT_ONCE, WORDS_AT_ONCE = 1 << 12, 1 << 17
 K1, B = 1.2, 0.75
 PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)").fullmatch
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -40,17 +42,27 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _token_ids(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
-    """Ids of each word; plain ones, perhaps with a full stop or comma, go straight to the vocabulary model."""
+def _token_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, one after another, and how many each has.
+
+    Plain words, perhaps with a full stop or comma, go straight to the vocabulary model.
+    """
     marks = {m: tokenizer.encode(m, add_special_tokens=False).ids for m in ("", ".", ",")}
-    ids: list[list[int] | None] = []
-    for word in words:
-        plain = PLAIN_WORD(word)
-        ids.append([t.id for t in tokenizer.model.tokenize(plain[1].lower())] + marks[plain[2]] if plain else None)
-    rest = [k for k, x in enumerate(ids) if x is None]
-    for k, coded in zip(rest, tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False), strict=True):
-        ids[k] = coded.ids
-    return ids
+    ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for at in range(0, len(words), ENCODED_AT_ONCE):
+        part = words[at:at + ENCODED_AT_ONCE]
+        plain = [PLAIN_WORD(word) for word in part]
+        others = iter(tokenizer.encode_batch_fast([w for w, p in zip(part, plain, strict=True) if not p], add_special_tokens=False))
+        coded = [[t.id for t in tokenizer.model.tokenize(p[1].lower())] + marks[p[2]] if p else next(others).ids for p in plain]
+        ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
+        counts.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+    return np.concatenate(ids), np.concatenate(counts)
+
+
+def _tokens(ids: np.ndarray, begin: np.ndarray, held: np.ndarray, stream: np.ndarray) -> np.ndarray:
+    """The ids of a stream of words, given where each word's ids begin and how many there are."""
+    parts = (stream[at:at + WORDS_AT_ONCE] for at in range(0, len(stream), WORDS_AT_ONCE))
+    return np.concatenate([ids[_ranges(begin[part], held[part])] for part in parts])
 
 
 class Neighbours:
@@ -137,7 +149,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, shard_bytes
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     probe, trial = Tokenizer.from_str(definition), ["Several", "Plain,", "words.", "it's", "42"]
-    if probe.encode(" ".join(trial), add_special_tokens=False).ids != sum(_token_ids(probe, trial), []):
+    if probe.encode(" ".join(trial), add_special_tokens=False).ids != _token_ids(probe, trial)[0].tolist():
         raise ValueError(f"{tokenizer_path} does not treat words apart")
     shards = documents.shard_count(documents.text_bytes(docs), shard_bytes)
 
@@ -146,17 +158,17 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, shard_bytes
         starts, ends, first = word_spans(data, offsets)
         _, sample, words = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         raw = data.tobytes()
-        coded = _token_ids(_tokenizer(definition), [raw[a:b].decode() for a, b in zip(
-            starts[sample].tolist(), ends[sample].tolist(), strict=True)]) + [[END_ID]]
-        ids = np.fromiter(chain.from_iterable(coded), np.uint32)
-        begin = np.concatenate([[0], np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))])
-        held = np.diff(begin)
+        ids, held = _token_ids(_tokenizer(definition), [raw[a:b].decode() for a, b in zip(
+            starts[sample].tolist(), ends[sample].tolist(), strict=True)])
+        del data, raw, starts, ends
+        ids, held = np.append(ids, np.uint32(END_ID)), np.append(held, 1)  # the end is a word of its own
+        begin = np.cumsum(held) - held
         sizes = np.diff(np.concatenate([[0], np.cumsum(held[words])])[first]) + 1
         order = np.array(packing_order(Neighbours(words, first, len(sample)), sizes, window))
         closed = np.insert(words, first[1:], len(sample))
         counts = np.diff(first) + 1
         stream = closed[_ranges((first[:-1] + np.arange(len(counts)))[order], counts[order])]
-        tokens = ids[_ranges(begin[stream], held[stream])]
+        tokens = _tokens(ids, begin, held, stream)
         doc_at = np.concatenate([[0], np.cumsum(sizes[order])])
         sequence_at = _sequence_starts(len(tokens), window)
         cuts = np.union1d(doc_at, sequence_at)
