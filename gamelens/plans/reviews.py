@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.operators import highlights, popularity, reviews as ops
+from gamelens.operators import highlights, popularity, reviews as ops, timeline
 from gamelens.operators.recommend import recommend_games
 from gamelens.sources.parquet import read_stored_reviews
 from gamelens.sources.tables import read_table, table_path
@@ -100,3 +100,14 @@ def recommend_games_job(spark: SparkSession, folder: str, until: str = RECOMMEND
     """Ten games for every reviewer, learnt from the reviews fetched before ``until``."""
     reviews = read_table(spark, folder, "game_reviews", ["username", "game_name", "scraped_at"])
     return recommend_games(reviews.where(F.col("scraped_at") < F.to_timestamp(F.lit(until))))
+
+
+def worst_review_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven days with the most negative reviews of each game, to spot review bombing and broken updates."""
+    return timeline.worst_weeks(read_table(spark, folder, "game_reviews"))
+
+
+def release_reception(spark: SparkSession, folder: str) -> DataFrame:
+    """How each release was received in its first 30 days and later."""
+    return timeline.release_reception(read_table(spark, folder, "game_catalog", ["name", "release_date"]),
+                                      read_table(spark, folder, "game_reviews"))
