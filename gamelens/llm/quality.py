@@ -112,8 +112,9 @@ def _pooled(vectors: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.nd
 
 
 def _logits(layers: tuple[np.ndarray, ...], x: np.ndarray) -> np.ndarray:
+    """The network's output for each row, to the last bit the same wherever the row stands, unlike matrix products."""
     w1, b1, w2, b2 = layers
-    return np.tanh(x @ w1 + b1) @ w2 + b2
+    return np.einsum("ij,j->i", np.tanh(np.einsum("ij,jk->ik", x, w1) + b1), w2) + b2
 
 
 def _train(x: np.ndarray, y: np.ndarray, epochs: int = 30, batch: int = 256, rate: float = 3e-3) -> tuple[np.ndarray, ...]:
