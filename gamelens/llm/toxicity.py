@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +23,16 @@ from gamelens.llm.hashing import blocks, text_buffer
 from gamelens.llm.repeats import runs
 from gamelens.llm.words import HashTable, plain_words
 
-#: Labelled documents that a model is fitted on, at most, and words and stems that it keeps, at most.
+#: Labelled documents that a model is fitted on, at most.
 SAMPLE_ROWS = 20_000
-MODEL_WORDS = 20_000
+#: Parts of the sample; each is scored with the words of the others to calibrate the model.
+PARTS = 4
 #: Leading bytes of a word that count as a stem.
-STEMS = (4, 5, 6, 8)
+STEMS = (4, 5, 6, 7, 8)
 #: The prior adds this share of a word's count in all texts to either side.
-PRIOR_SHARE = 0.05
+PRIOR_SHARE = 0.2
 #: What counts as toxic: log-odds of so much, and of so many standard errors.
-LEAST_LOG_ODDS = 2.0
+LEAST_LOG_ODDS = 1.5
 LEAST_Z = 2.7
 #: What a word without toxic log-odds takes off a passage.
 WORD_COST = 0.1
@@ -112,53 +114,69 @@ def _logistic(design: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[f
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and word or stem, the toxic and the other texts that hold it."""
-    for block in blocks(batches, documents.BLOCK_BYTES):
-        forms, first = plain_words(*text_buffer(block["text"]), STEMS)
-        text = np.tile(np.repeat(np.arange(len(block)), np.diff(first)), len(forms))
-        hashes = np.concatenate(forms)
-        order = np.lexsort((text, hashes))
-        hashes, text = hashes[order], text[order]
-        once = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])])[:len(hashes)]
-        hashes, toxic = hashes[once], block["label"].to_numpy()[text[once]].astype(np.int64)
-        starts = runs(hashes)
-        texts = np.diff(np.append(starts, len(hashes)))
-        toxic = np.add.reduceat(toxic, starts) if len(starts) else toxic
-        yield pa.RecordBatch.from_pydict({"word": hashes[starts].view(np.int64), "toxic": toxic, "clean": texts - toxic})
-
-
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 for toxic).
-
-    Each text of the sample counts once.  Three quarters of them give the word
-    scores, the others the calibration.  Without labels of both kinds no word
-    scores, and every text gets the same low probability.
-    """
-    sample = (documents.labelled_sample(docs, labels, sample_rows).groupBy("text").agg(F.max("label").alias("label"))
-              .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(4))).persist())
-    counts = (sample.where("part > 0").select("text", "label").mapInArrow(_word_counts, "word long, toxic long, clean long")
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).persist())
+    """Per block, part of the sample and word or stem, the toxic and the other texts that hold it."""
+    for whole in blocks(batches, documents.BLOCK_BYTES):
+        for part in range(PARTS):
+            block = whole.filter(pc.equal(whole["part"], part))
+            forms, first = plain_words(*text_buffer(block["text"]), STEMS)
+            text = np.tile(np.repeat(np.arange(len(block)), np.diff(first)), len(forms))
+            hashes = np.concatenate(forms)
+            order = np.lexsort((text, hashes))
+            hashes, text = hashes[order], text[order]
+            once = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])])[:len(hashes)]
+            hashes, toxic = hashes[once], block["label"].to_numpy()[text[once]].astype(np.int64)
+            starts = runs(hashes)
+            texts = np.diff(np.append(starts, len(hashes)))
+            toxic = np.add.reduceat(toxic, starts) if len(starts) else toxic
+            yield pa.RecordBatch.from_pydict({"word": hashes[starts].view(np.int64), "part": np.full(len(starts), part, np.int32),
+                                              "toxic": toxic, "clean": texts - toxic})
+
+
+def _toxic_words(counts: DataFrame, left_out: int | None = None) -> ToxicityModel:
+    """Words and stems with toxic log-odds in the sample without one of its parts, not calibrated yet."""
+    if left_out is not None:
+        counts = counts.where(F.col("part") != left_out)
+    counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = (float(x or 0) for x in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     if not toxic or not clean:
         return ToxicityModel(HashTable(np.zeros(0, np.uint64)), np.zeros(0))
     prior, added = PRIOR_SHARE * (F.col("toxic") + F.col("clean")), PRIOR_SHARE * (toxic + clean)
     odds = lambda n, total: F.log((F.col(n) + prior) / (total + added - F.col(n) - prior))
-    scored = (counts.where("toxic > 1")
-              .withColumn("log_odds", odds("toxic", toxic) - odds("clean", clean))
-              .withColumn("z", F.col("log_odds") / F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)))
-              .where((F.col("log_odds") >= LEAST_LOG_ODDS) & (F.col("z") >= LEAST_Z))
-              .select("word", "log_odds", "z", ((F.col("clean") + prior) / (clean + added)).alias("share"))
-              .orderBy(F.desc("z"), "word").limit(MODEL_WORDS).collect())
+    error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
+    scored = (counts.where("toxic > 1").withColumn("log_odds", odds("toxic", toxic) - odds("clean", clean))
+              .where((F.col("log_odds") >= LEAST_LOG_ODDS) & (F.col("log_odds") >= LEAST_Z * error))
+              .select("word", "log_odds", ((F.col("clean") + prior) / (clean + added)).alias("share")).orderBy("word").collect())
     log_odds = np.array([r.log_odds for r in scored])
     words = HashTable(np.array([r.word for r in scored], np.int64).view(np.uint64))
-    model = ToxicityModel(words, log_odds, _chance_scale(log_odds, np.array([r.share for r in scored])))
-    held = documents.with_text_columns(
-        sample.where("part = 0"), lambda data, offsets: [pa.array(list(_evidence(model, data, offsets)[0]), pa.list_(pa.float64()))],
-        "evidence array<double>")
-    rows = np.array([(*r.evidence, r.label) for r in held.select("evidence", "label").collect()], float).reshape(-1, 4)
+    return ToxicityModel(words, log_odds, _chance_scale(log_odds, np.array([r.share for r in scored])))
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 for toxic).
+
+    Each text of the sample counts once.  All of them give the word scores.  For
+    the calibration, each part of the sample is scored with the words of the
+    other parts, so no text is judged by words learnt from it.  Without labels
+    of both kinds no word scores, and every text gets the same low probability.
+    """
+    sample = (documents.labelled_sample(docs, labels, sample_rows).groupBy("text").agg(F.max("label").alias("label"))
+              .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int")).persist())
+    counts = (sample.mapInArrow(_word_counts, "word long, part int, toxic long, clean long")
+              .groupBy("word", "part").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).persist())
+    model, rows = _toxic_words(counts), []
+    for part in range(PARTS) if len(model.log_odds) else ():
+        others = _toxic_words(counts, left_out=part)
+        judged = documents.with_text_columns(
+            sample.where(F.col("part") == part),
+            lambda data, offsets, others=others: [pa.array(list(_evidence(others, data, offsets)[0]), pa.list_(pa.float64()))],
+            "evidence array<double>")
+        rows += [(*r.evidence, r.label) for r in judged.select("evidence", "label").collect()]
     counts.unpersist()
     sample.unpersist()
-    return ToxicityModel(words, log_odds, model.scale, _logistic(rows[:, :3], rows[:, 3]))
+    if not rows:
+        return model
+    rows = np.array(sorted(rows), float)
+    return ToxicityModel(model.words, model.log_odds, model.scale, _logistic(rows[:, :3], rows[:, 3]))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

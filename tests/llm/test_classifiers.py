@@ -55,6 +55,23 @@ def test_segments_match_all_pairs_search():
         assert all(x[1] <= y[0] for x, y in zip(found, found[1:]))
 
 
+def best_first(scores, start=0):
+    """Maximal segments by their definition: the best one, then those on either side of it."""
+    spans = [(sum(scores[a:b]), a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    if not spans or max(spans)[0] <= 0:
+        return []
+    total, _, a, b = max(spans)
+    return [*best_first(scores[:a], start), (start + a, start + b, total), *best_first(scores[b:], start + b)]
+
+
+def test_all_maximal_segments_are_found():
+    rng = random.Random(9)
+    for _ in range(300):
+        # Multiples of a power of two, so that sums are exact.
+        scores = [rng.randint(1, 9999) / 4096 if rng.random() < 0.4 else -0.5 for _ in range(24)]
+        assert toxicity.maximal_segments(((i, s) for i, s in enumerate(scores) if s > 0), 0.5) == best_first(scores)
+
+
 def test_words_of_unlabelled_texts_have_vectors(spark):
     docs = spark.createDataFrame([(1, "good words here"), (2, "bad words there"), (3, "unlabelled zebra crossing"), (4, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, label int")
