@@ -9,6 +9,8 @@ closely than that of plain sets of runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,9 +65,12 @@ def printed(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.hex(x.bitwiseAND(F.lit(0xFFFFFFFF).cast("long")))), "")
 
 
-def with_next(docs: DataFrame, columns: list[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], compute: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+              block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with ``next_<column>`` of the row that follows by ``doc_id``; after the last comes the first.
 
+    ``compute`` adds columns to the rows, row by row; ``columns`` may name them.
+    The first row of each block is picked before that, so nothing is computed for all rows twice.
     Rows are dealt to blocks of equal width in ``doc_id``, which hold about as
     many rows each where ids are dense.  Null ids come first; rows that share
     an id are ordered by text.
@@ -75,15 +80,17 @@ def with_next(docs: DataFrame, columns: list[str], block_bytes: int = BLOCK_BYTE
     docs = docs.withColumn("_block", F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(0)))
     ordered = Window.partitionBy("_block").orderBy(F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
     value = F.struct(*columns)
-    rows = docs.select("*", F.lead(value).over(ordered).alias("_next"))
+    computed = compute(docs)
+    rows = computed.select("*", F.lead(value).over(ordered).alias("_next"))
     edge = docs.groupBy("_block").agg(F.min(F.coalesce("doc_id", F.lit(-2**63))).alias("_id"))
-    heads = (docs.join(F.broadcast(edge), (docs["_block"] == edge["_block"]) & (F.coalesce("doc_id", F.lit(-2**63)) == F.col("_id")))
-             .groupBy("_id").agg(F.min_by(value, F.xxhash64("text")).alias("_head")))
+    first = docs.join(F.broadcast(edge.select("_id")), F.coalesce("doc_id", F.lit(-2**63)) == F.col("_id"))
+    first = first.groupBy("_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64("text")).alias("_row")).select("_id", "_row.*")
+    heads = compute(first).select("_id", value.alias("_head"))
     turn = Window.orderBy("_id")  # one row for each block
     after = edge.select("_block", F.coalesce(F.lead("_id").over(turn), F.min("_id").over(Window.partitionBy())).alias("_id"))
     rows = rows.join(after.join(heads, "_id").drop("_id"), "_block", "left")
     following = F.coalesce("_next", "_head")
-    return rows.select(*(c for c in docs.columns if c != "_block"), *(following[c].alias(f"next_{c}") for c in columns))
+    return rows.select(*(c for c in computed.columns if c != "_block"), *(following[c].alias(f"next_{c}") for c in columns))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -93,8 +100,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     document's start.  Null texts count as empty; other columns are ignored;
     an empty table gives no rows.
     """
-    rows = with_fingerprint(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", "pairs")
-    rows = with_next(rows, ["text", "pairs"]).withColumn("n_chars", F.length("text").cast("long"))
+    rows = with_next(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), ["text", "pairs"],
+                     lambda rows: with_fingerprint(rows, "text", "pairs")).withColumn("n_chars", F.length("text").cast("long"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")), F.substring("next_text", F.lit(1), quarter))
     rows = rows.select("doc_id", "n_chars", "pairs", "next_pairs", edited.alias("edited"))
