@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gamelens.functions.labels import KNOWN_LABELS, encode_label
 from gamelens.operators import features as feats
-from gamelens.operators import metrics
+from gamelens.operators import metrics, mislabelled
 from gamelens.operators import model as ops
 from gamelens.plans.text import prepare_review_table
 from gamelens.session import new_run_dir
@@ -266,3 +266,11 @@ def model_agreement_by_game(spark: SparkSession, folder: str, model_dir: str | N
         F.count(F.lit(1)).alias("scored"),
         F.count_if(F.col("predicted_recommendation") == F.col("recommendation")).alias("agree")) \
         .withColumn("agreement", F.col("agree").cast("double") / F.col("scored").cast("double"))
+
+
+def find_mislabelled_reviews_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Judge every labelled review by a model that never saw it, and write the suspect ones with their text to a table for checking."""
+    reviews = read_table(spark, folder, "game_reviews", ["review_id", "review", "recommendation", "scraped_at"])
+    judged, suspects = mislabelled.find_mislabelled(reviews)
+    write_table(suspects, target or new_run_dir(spark, "suspect-reviews"))
+    return judged
