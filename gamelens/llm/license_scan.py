@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gamelens.llm import documents, license_notices
 from gamelens.llm.hashing import blocks, span_hashes, text_buffer
 from gamelens.llm.words import HashTable, plain_spans, plain_words
+from gamelens.session import materialized
 
 LEAST_COSINE = 0.7
 #: Whole licence texts are long and share much of their language, so that a copy is far nearer than any other.
@@ -142,16 +143,17 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, t
 
 
 def file_licenses(files: DataFrame) -> DataFrame:
-    """``files`` (``path``, ``text``) with ``notice``, ``notice_cosine``, ``license`` and ``license_directory``.
+    """``files`` (``path``, ``text``) with ``notice``, ``notice_cosine``, ``license`` and ``license_directory``, and without ``text``.
 
     A file with a notice has that licence.  Any other has the one of the nearest
     directory at or above its own whose licence file has a notice; of several
     such files in a directory the most similar counts, then the first by name.
     Both columns are null where there is none or the path is null, and
     ``license_directory`` is null for a file with a notice of its own.
+    The notices are written to the shared folder, so that each text is scanned once.
     """
     folder = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).otherwise(F.when(F.col("path").isNotNull(), F.lit("")))
-    found = find_notices(files).drop("license", "license_directory").withColumn("_folder", folder)
+    found = materialized(find_notices(files).drop("text", "license", "license_directory"), "notices").withColumn("_folder", folder)
     granted = (found.where(F.col("path").rlike(LICENSE_FILE) & F.col("notice").isNotNull())
                .groupBy(F.col("_folder").alias("above"))
                .agg(F.min_by("notice", F.struct(-F.col("notice_cosine"), F.col("path"))).alias("granted")))
