@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamelens.operators import catalog as ops
 from gamelens.operators import titles
+from gamelens.operators.similar import similar_games
 from gamelens.session import new_run_dir
 from gamelens.sources.parquet import write_table
 from gamelens.sources.tables import read_table, table_path
@@ -78,6 +79,11 @@ def match_titles_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
                                read_table(spark, folder, "game_catalog", ["name"]))
 
 
+def similar_games_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten games with a similar description for every catalog game, reviewed or not."""
+    return similar_games(read_table(spark, folder, "game_catalog", ["name", "short_description", "long_description", "genres"]))
+
+
 def build_review_charts_job(spark: SparkSession, folder: str, target_folder: str | None = None) -> DataFrame:
     """Rebuild every genre's review chart and write it as the chart table of ``target_folder``.
 
