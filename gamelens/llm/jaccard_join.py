@@ -12,6 +12,7 @@ a blocked product that counts the overlaps of documents in different groups.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ SLOTS = 1 << 18
 #: Rounds in which documents are compared with one other, before the blocked product.
 HUB_ROUNDS = 2
 #: Documents on either side of a block of the product.
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,8 +112,21 @@ def _block_links(percent: int):
     return multiply
 
 
+def _fitting(placed: DataFrame, percent: int) -> DataFrame:
+    """``placed`` with columns cut by the size of sets, so that only sets of similar size meet.
+
+    Linked sets lie in the same or in neighbouring size bands.  Each set is in the columns of its
+    band and the next, and only columns that join different groups are kept.
+    """
+    band = F.floor(F.log("n") / (1.001 * math.log(100 / percent) + 1e-6))  # a little wider than the ratio, against rounding
+    cut = placed.withColumn("shingle", F.explode(F.array(F.xxhash64("shingle", band), F.xxhash64("shingle", band + 1))))
+    mixed = cut.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return materialized(cut.join(mixed.select("shingle"), "shingle"), "fitting")
+
+
 def _open_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links across groups among documents that columns connect: all but the largest group against all."""
+    placed = _fitting(placed, percent)
     first = placed.groupBy("shingle").agg(F.min("node").alias("b"))
     areas = components(placed.join(first, "shingle").select(F.col("node").alias("a"), "b"))
     rows = materialized(placed.select("node", "component").distinct().join(areas.withColumnRenamed("component", "area"), "node"), "areas")

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from gamelens.llm import jaccard_join
 from gamelens.llm.jaccard_join import link_documents
 from tests.llm.corpus import documents, made_up_texts
@@ -51,3 +53,16 @@ def test_odd_ids_and_empty_table(spark):
     found = sorted(((r.doc_id, r.component_id) for r in link_documents(docs).collect()), key=str)
     assert found == sorted([(None, 4), (4, 4), (4, 4), (5, 5), (None, None)], key=str)
     assert link_documents(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("percent", [50, 85, 100])
+def test_only_sets_of_similar_size_share_columns(spark, percent):
+    rows = [(1, n, n, n) for n in range(1, 301)]
+    cells = {}
+    for r in jaccard_join._fitting(spark.createDataFrame(rows, "shingle long, node long, n long, component long"), percent).collect():
+        cells.setdefault(r.node, set()).add(r.shingle)
+    for a in range(1, 301):
+        for b in range(a + 1, 301):
+            met = bool(cells.get(a, set()) & cells.get(b, set()))
+            assert met or 100 * a < percent * b
+            assert not met or 100 * 100 * a > percent * percent * 0.99 * b
