@@ -35,6 +35,8 @@ SLOTS = 1 << 18
 HUB_ROUNDS = 2
 #: Documents on either side of a block of the product.
 BLOCK_ROWS = 1024
+#: Bytes of an n-gram's hash, of which two sets of a thousand share one by chance once in 10**8 pairs.
+HASH_BYTES = 6
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +198,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
         digests, text = np.unique(_digests(hashes, first), return_index=True)
         size = np.diff(first)[text]
         at = np.repeat(first[text] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return np.repeat(digests, size), hashes[at]
+        return np.repeat(digests, size), hashes[at] & np.uint64(256 ** HASH_BYTES - 1)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +208,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     rows = materialized(documents.with_text_columns(docs.select("doc_id", "text"), describe, "n_shingles long, node long").drop("text"), "sets")
     shards = documents.shard_count(documents.text_bytes(docs), shard_bytes)
-    shared = repeated_hashes(docs.select("text"), entries, shards, OTHER_KEY).withColumnRenamed("key", "node")
+    shared = repeated_hashes(docs.select("text"), entries, shards, OTHER_KEY, HASH_BYTES).withColumnRenamed("key", "node")
     sizes = rows.groupBy("node").agg(F.max("n_shingles").alias("n"))
     sets = materialized(shared.join(sizes, "node").select("node", "n", "repeated").mapInArrow(unpack, "node long, n long, items array<long>"), "shared")
     placed = rows.join(_groups(sets, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))

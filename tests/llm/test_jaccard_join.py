@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from gamelens.llm import jaccard_join
+from gamelens.llm import jaccard_join, repeats
 from gamelens.llm.jaccard_join import link_documents
 from tests.llm.corpus import documents, made_up_texts
 
@@ -66,3 +67,11 @@ def test_only_sets_of_similar_size_share_columns(spark, percent):
             met = bool(cells.get(a, set()) & cells.get(b, set()))
             assert met or 100 * a < percent * b
             assert not met or 100 * 100 * a > percent * percent * 0.99 * b
+
+
+def test_hashes_travel_in_fewer_bytes():
+    hashes = np.array([0, 1, 2**48 - 1, 2**40 + 7], np.uint64)
+    data = repeats._narrow(hashes, jaccard_join.HASH_BYTES)
+    assert len(data) == 6 * len(hashes)
+    assert repeats._widened(data, jaccard_join.HASH_BYTES).tolist() == hashes.tolist()
+    assert repeats._widened(b"", 6).tolist() == []
