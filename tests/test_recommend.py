@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from gamelens.operators import recommend
 from gamelens.operators.recommend import numbered, recommend_games
 from gamelens.plans.reviews import RECOMMEND_UNTIL, recommend_games_job
 from gamelens.sources.tables import read_table
@@ -42,3 +45,20 @@ def test_suggestions_foresee_later_reviews(spark, sf001):
     assert found.select("username").distinct().count() == known.select("username").distinct().count()
     assert found.join(known, ["username", "game_name"]).isEmpty()
     assert later.join(found, ["username", "game_name"]).count() >= 0.03 * later.count()
+
+
+def test_search_finds_the_best_of_all_games(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "GAMES_AT_ONCE", 16)
+    monkeypatch.setattr(recommend, "REVIEWERS_AT_ONCE", 7)
+    # Made-up factors: games of very different weight, and one reviewer who has reviewed all but three.
+    rng = np.random.default_rng(5)
+    users, games = rng.normal(size=(30, 4)).astype(np.float32), (rng.normal(size=(200, 4)) * rng.exponential(size=(200, 1))).astype(np.float32)
+    pairs = {(u, int(g)) for u in range(1, 30) for g in rng.integers(0, 200, 3 * u)} | {(0, g) for g in range(197)}
+    table = lambda rows: spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "id int, features array<float>")
+    found = defaultdict(list)
+    model = SimpleNamespace(userFactors=table(users), itemFactors=table(games))
+    for r in recommend._best(model, spark.createDataFrame(sorted(pairs), "reviewer int, game int"), 10).orderBy("reviewer", "rank").collect():
+        found[r.reviewer].append(r.game)
+    scores = users @ games.T
+    for u in range(30):
+        assert found[u] == [g for g in np.argsort(-scores[u]).tolist() if (u, g) not in pairs][:10]
