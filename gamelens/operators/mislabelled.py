@@ -37,11 +37,9 @@ def judged_reviews(dealt: DataFrame, setting: ops.Setting = ops.Setting()) -> Da
     judged = [dealt.select("review_id", "recommendation", "fold", F.lit(None).cast("double").alias("margin"),
                            F.lit(None).cast("string").alias("predicted_recommendation"))]
     if len(folds) > 1:
-        judged = []
-        for fold in folds:
-            model = ops.train_classifier(features.cleaned_reviews(dealt.where(F.col("fold") != fold), keep=("recommendation",)), setting)
-            judged.append(ops.score_reviews(model, dealt.where(F.col("fold") == fold), keep=("review_id", "recommendation", "fold"))
-                          .drop("prediction"))
+        models = ops.train_without_folds(features.cleaned_reviews(dealt, keep=("recommendation", "fold")), folds, setting)
+        judged = [ops.score_reviews(model, dealt.where(F.col("fold") == fold), keep=("review_id", "recommendation", "fold")).drop("prediction")
+                  for fold, model in zip(folds, models, strict=True)]
     return reduce(DataFrame.unionAll, judged).withColumn(
         "suspect", F.coalesce(F.col("predicted_recommendation") != F.col("recommendation"), F.lit(False)))
 
