@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +139,20 @@ def test_like_translation(spark):
     assert hits("it's") == ["it's"]
     assert hits("x.y") == ["x.y"]
     assert hits("\\q") == []
+
+
+def test_stripping_is_faster_than_with_listed_characters(spark):
+    listed = "[^A-Za-z0-9_ \\t\\n\\x0B\\f\\r]+"
+    every = spark.createDataFrame([("".join(map(chr, range(1, 0x3000))) + "\U0001f600",)], "t string")
+    assert every.where(strip_punctuation("t") == F.regexp_replace("t", listed, "")).count() == 1
+    # Made-up reviews.
+    text = F.concat(F.lit("It runs well, and the story is worth its price! " * 3), F.col("id").cast("string"))
+    rows = spark.range(20000).select(text.alias("t"))
+
+    def seconds(column):
+        start = time.perf_counter()
+        rows.agg(F.sum(F.length(column))).collect()
+        return time.perf_counter() - start
+
+    ours, plain = (min(seconds(c) for _ in range(3)) for c in (strip_punctuation("t"), F.regexp_replace("t", listed, "")))
+    assert ours < 0.8 * plain
