@@ -103,10 +103,11 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str
         seq, width, written = 1, max(1, (ids.span or 1) * rows_per_range // max(ids.n, 1)), {}
     id_range = F.floor(F.col("review_id") / width).cast("long")
     touched = [r[0] for r in rows.select(id_range).distinct().collect()]
-    merged = latest_versions(_read_ranges(spark, table, {k: written[k] for k in touched if k in written}).unionByName(rows))
+    # Dealt out by ranges of ids, all versions of a review meet in one task, so one shuffle serves the merge and the write.
+    stored = _read_ranges(spark, table, {k: written[k] for k in touched if k in written})
+    merged = latest_versions(stored.unionByName(rows).repartitionByRange("review_id"))
     if touched:
-        write_table(merged.withColumn("id_range", id_range).repartitionByRange("id_range", "review_id"),
-                    f"{table}/rows/{seq:06d}", mode="overwrite", partition_by=["id_range"])
+        write_table(merged.withColumn("id_range", id_range), f"{table}/rows/{seq:06d}", mode="overwrite", partition_by=["id_range"])
     current = written | dict.fromkeys(touched, seq)
     write_table(spark.createDataFrame(list(current.items()), "id_range long, written long").coalesce(1),
                 f"{table}/snapshots/{seq:06d}", mode="overwrite")

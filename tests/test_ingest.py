@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from gamelens.plans import ingest
@@ -77,3 +80,19 @@ def test_a_merge_rewrites_only_the_ranges_it_touches(spark, odd, tmp_dir):
     assert found.count() == len(ids) and found.exceptAll(reviews).count() == newer.count() == 2
     ingest.merge_batch(spark, table, reviews.limit(0), "nothing")
     assert ingest.read_latest(spark, table).count() == len(ids)
+
+
+def test_a_merge_shuffles_its_rows_once(spark, odd, tmp_dir, monkeypatch):
+    reviews, plans, write = read_table(spark, odd, "game_reviews"), [], ingest.write_table
+
+    def noted(df, path, *args, **kwargs):
+        if "/rows/" in path:
+            with contextlib.redirect_stdout(io.StringIO()) as out:
+                df.explain()
+            plans.append(out.getvalue())
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "write_table", noted)
+    for batch in ("a", "b"):
+        ingest.merge_batch(spark, f"{tmp_dir}/t", reviews, batch)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
