@@ -49,3 +49,23 @@ def test_all_settings_share_their_passes(spark, monkeypatch):
     monkeypatch.setattr(svm, "_slopes", lambda *args: passes.append(args[1].shape[1]) or plain(*args))
     ops.tune_classifier(rows, GRID)
     assert passes[0] == 4 and len(passes) < 60
+
+
+def test_words_are_stored_in_blocks_of_rows(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        rows = made_up_reviews(spark, 450).coalesce(1)
+        table, width = ops.training_table(rows, None, [32, 64])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    blocks = [[np.frombuffer(values, kind) for values, kind in zip(row, svm.BLOCK.values(), strict=True)] for row in table.collect()]
+    assert width == 64 and len(blocks) < 450 / 10 and sum(len(sign) for sign, *_ in blocks) == 450
+    for _, _, _, words, buckets, places in blocks:
+        by_row = sorted(zip(buckets.tolist(), np.repeat(np.arange(len(words)), words).tolist(), strict=True))
+        assert by_row == list(zip(sorted(buckets.tolist()), places.tolist(), strict=True))
+
+
+def test_sums_over_runs_with_empty_ones():
+    values, picked, lengths = np.arange(15.0).reshape(5, 3), np.array([4, 0, 0, 2], np.uint16), np.array([0, 1, 0, 3, 0])
+    sums = svm._run_sums(values, picked, lengths)
+    assert sums.tolist() == [[0, 0, 0], [12, 13, 14], [0, 0, 0], [6, 9, 12], [0, 0, 0]] and not svm._run_sums(values, picked[:0], lengths * 0).any()
