popular_for_requests: add up fewer block counts in each task

Symptom: Tasks held millions of day-block rows and title counts at once, and spilled them when memory was short.
Evidence: With 1.6 million reviews 1,170 MB were shuffled and a task held up to 235 MB; 10.3 million block rows and 18.2 million rows of candidate counts went through two stages.
Fix: Days are dealt out by title in parts of bounded size before they are repeated for every level, each block's top list is written once, and titles that the lists already rule out are no longer added up.
Effect: at 1 GB of input CPU 2600 -> 1711 s, shuffle 8.82 -> 3.98 GB, spill 1.31 -> 0.00 GB, read 3.98 -> 0.93 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 885 -> 805 MB; at 6 GB of input CPU 13437 -> 8566 s, shuffle 57.17 -> 34.67 GB, spill 28.27 -> 6.68 GB, read 21.73 -> 5.51 GB, longest task 223 -> 52 s, peak JVM execution memory of a task 3642 -> 940 MB; with hot keys, at 1 GB of input CPU 2414 -> 1564 s, shuffle 8.21 -> 3.60 GB, spill 1.09 -> 0.00 GB, read 3.46 -> 0.79 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 885 -> 604 MB.

@@ -41,6 +41,8 @@ def approx_popular_games(reviews: DataFrame, start: str | dt.date, end: str | dt
 LEVELS = 22
 # Titles kept per day block as candidates for a request's top list.
 CANDIDATE_DEPTH = 50
+# Rows that a task adds up to day blocks: one for each title, day and level.
+ROWS_PER_TASK = 500_000
 _EPOCH = "0001-01-01"
 
 
@@ -71,14 +73,48 @@ def _request_blocks(requests: DataFrame, levels: int = LEVELS) -> DataFrame:
     return rows.select("request_id", "level", F.explode(kept).alias("block"))
 
 
-def _block_counts(daily: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """Reviews per (title, level, block) from reviews per (title, day)."""
+def _block_counts(daily: DataFrame, levels: int, parts: int) -> DataFrame:
+    """Reviews per (title, level, block) from reviews per (title, day).
+
+    The days are dealt out by title, into ``parts`` parts, before they are
+    repeated for every level.  So the many block rows are added up where they
+    arise instead of being shuffled, and each task holds few of them.  A title
+    has at most one row a day, so none is too large for a task.
+    """
     levels = F.explode(F.sequence(F.lit(0), F.lit(levels)))
-    per_level = daily.select("game_name", "day", "n", levels.alias("level"))
+    per_level = daily.repartition(parts, "game_name").select("game_name", "day", "n", levels.alias("level"))
     return (per_level.withColumn("block", F.expr("shiftright(CAST(day AS BIGINT), level)"))
             .groupBy("game_name", "level", "block").agg(F.sum("n").alias("n")))
 
 
+def _block_lists(block_counts: DataFrame, depth: int) -> DataFrame:
+    """The ``depth`` most reviewed titles of each block, with the most that a title not listed can have (``bound``)."""
+    block = Window.partitionBy("level", "block")
+    ranked = block_counts.withColumn("r", F.row_number().over(block.orderBy(F.desc("n"), F.asc("game_name"))))
+    full = F.count(F.lit(1)).over(block) >= depth
+    return (ranked.where(F.col("r") <= depth)
+            .select("level", "block", "game_name", "n", F.when(full, F.min("n").over(block)).otherwise(0).alias("bound")))
+
+
+def _candidates(req_blocks: DataFrame, lists: DataFrame, unlisted: DataFrame, top: int) -> DataFrame:
+    """The listed titles that can be among a request's ``top``: (request_id, game_name).
+
+    The lists give a title's reviews in the blocks that list it; in each other
+    block it has at most the bound.  A title is left out when even so it stays
+    below the ``top``-th of the listed counts.  Titles meet by request, which
+    serves both the sums and the comparison.
+    """
+    listed = (req_blocks.join(lists, ["level", "block"]).where(F.col("game_name").isNotNull())
+              .repartition("request_id").groupBy("request_id", "game_name")
+              .agg(F.sum("n").alias("least"), F.sum("bound").alias("replaced")))
+    by_count = (Window.partitionBy("request_id").orderBy(F.desc("least"))
+                .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    needed = F.coalesce(F.nth_value("least", top).over(by_count), F.lit(0))
+    return (listed.withColumn("needed", needed).join(unlisted, "request_id")
+            .where(F.col("least") + F.col("tau") - F.col("replaced") >= F.col("needed"))
+            .select("request_id", "game_name"))
+
+
 def _top_by_request(counts: DataFrame, top: int) -> DataFrame:
     order = Window.partitionBy("request_id").orderBy(F.desc("count"), F.asc("game_name"))
     return (counts.withColumn("position", F.row_number().over(order))
@@ -97,12 +133,13 @@ def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
     request are the ``depth`` most reviewed titles of each of its blocks; a
     title outside every list has at most the sum of the blocks' ``depth``-th
     counts, so when the request's ``top``-th candidate count is above that
-    bound its list is exact.  Requests failing the bound are answered over
-    all titles of their blocks.  No request is paired with every title up
-    front, and no limit is placed on the titles a failing request considers.
-    The daily counts, the block counts, the requests' blocks and the
-    candidates' top lists are written as tables in the shared folder because
-    several later steps read them.
+    bound its list is exact.  Only candidates that the same counts leave a
+    chance are added up over all blocks.  Requests failing the bound are
+    answered over all titles of their blocks.  No request is paired with every
+    title up front, and no limit is placed on the titles a failing request
+    considers.  The daily counts, the block counts, the blocks' lists, the
+    requests' blocks and the candidates' top lists are written as tables in the
+    shared folder because several later steps read them.
     """
     dated = with_review_date(reviews.select("game_name", "date")).where(F.col("review_date").isNotNull())
     daily = materialized(dated.groupBy("game_name", _day("review_date").alias("day"))
@@ -110,30 +147,24 @@ def popular_for_requests(requests: DataFrame, reviews: DataFrame, top: int = 10,
     # Days are counted from the first day holding a review, and only as many
     # levels as the reviewed days span are built; request ranges are clipped
     # to that span, which leaves every count unchanged.
-    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"), F.count(F.lit(1)).alias("rows")).first()
     first_day = span["lo"] if span["lo"] is not None else 0
     last_day = span["hi"] if span["hi"] is not None else 0
     levels = max(1, (last_day - first_day + 1).bit_length())
     daily = daily.withColumn("day", F.col("day") - F.lit(first_day))
-    blocks_counts = materialized(_block_counts(daily, levels), "block-counts")
+    parts = math.ceil((span["rows"] + 1) * (levels + 1) / ROWS_PER_TASK)
+    blocks_counts = materialized(_block_counts(daily, levels, parts), "block-counts")
     req = requests.select(
         "request_id",
         (F.greatest(_day("start"), F.lit(first_day)) - F.lit(first_day)).alias("s_day"),
         (F.least(_day("end"), F.lit(last_day)) - F.lit(first_day)).alias("e_day"))
     req_blocks = materialized(_request_blocks(req.where(F.col("s_day") <= F.col("e_day")), levels),
                               "request-blocks")
-    ranked = blocks_counts.withColumn(
-        "r", F.row_number().over(Window.partitionBy("level", "block")
-                                 .orderBy(F.desc("n"), F.asc("game_name"))))
-    lists = ranked.where(F.col("r") <= depth)
-    bounds = (lists.groupBy("level", "block")
-              .agg(F.max("r").alias("listed"), F.min("n").alias("last"))
-              .select("level", "block",
-                      F.when(F.col("listed") >= depth, F.col("last")).otherwise(0).alias("bound")))
+    lists = materialized(_block_lists(blocks_counts, depth), "block-lists")
+    bounds = lists.select("level", "block", "bound").distinct()
     tau = (req_blocks.join(bounds, ["level", "block"], "left")
            .groupBy("request_id").agg(F.sum(F.coalesce("bound", F.lit(0))).alias("tau")))
-    cands = (req_blocks.join(lists.select("level", "block", "game_name"), ["level", "block"])
-             .select("request_id", "game_name").distinct())
+    cands = _candidates(req_blocks, lists, tau, top)
     cand_counts = (cands.join(req_blocks, "request_id")
                    .join(blocks_counts, ["game_name", "level", "block"])
                    .groupBy("request_id", "game_name").agg(F.sum("n").alias("count")))

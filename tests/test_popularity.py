@@ -69,6 +69,36 @@ def test_popular_for_requests_exact_for_any_depth(spark, sf0001, depth):
     assert {k: sorted(v) for k, v in got.items()} == {k: v for k, v in want.items() if v}
 
 
+def test_day_blocks_are_added_up_where_the_days_are(spark):
+    daily = spark.createDataFrame([("a", 0, 2), ("a", 1, 3), ("b", 1, 1)], "game_name string, day int, n long")
+    counts = popularity._block_counts(daily, levels=1, parts=3)
+    assert {tuple(r) for r in counts.collect()} == {("a", 0, 0, 2), ("a", 0, 1, 3), ("b", 0, 1, 1), ("a", 1, 0, 5), ("b", 1, 0, 1)}
+    assert counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def test_only_titles_with_a_chance_are_candidates(spark):
+    blocks = spark.createDataFrame([(1, 0, 0), (1, 1, 1)], "request_id long, level int, block long")
+    lists = spark.createDataFrame(
+        [(0, 0, "a", 9, 2), (0, 0, "b", 6, 2), (0, 0, "c", 2, 2), (1, 1, "a", 9, 3), (1, 1, "d", 4, 3), (1, 1, "e", 3, 3)],
+        "level int, block long, game_name string, n long, bound long")
+    unlisted = spark.createDataFrame([(1, 5)], "request_id long, tau long")
+    # The second listed count is 6: b has 6 to 9 reviews and d 4 to 6, but c and e have 5 at most.
+    found = popularity._candidates(blocks, lists, unlisted, top=2)
+    assert sorted(r.game_name for r in found.collect()) == ["a", "b", "d"]
+
+
+def test_popular_for_requests_with_odd_rows(spark):
+    day = dt.date(2024, 1, 5)
+    reqs = spark.createDataFrame([(1, day, day), (2, day, dt.date(2024, 1, 9)), (2, day, day), (3, dt.date(2030, 1, 1), dt.date(2030, 1, 2))],
+                                 "request_id long, start date, end date")
+    rows = [(None, "2024-01-05")] * 4 + [("a", "2024-01-05")] * 2 + [("", "2024-01-05"), ("b", "2024-01-08"), ("a", None), ("a", "soon")]
+    reviews = spark.createDataFrame(rows, "game_name string, date string")
+    # Rows without a title are not ranked; a repeated request adds up its ranges.
+    assert sorted(map(tuple, popularity.popular_for_requests(reqs, reviews).collect())) == [
+        (1, 1, "a", 2), (1, 2, "", 1), (2, 1, "a", 4), (2, 2, "", 2), (2, 3, "b", 1)]
+    assert popularity.popular_for_requests(reqs, reviews.limit(0)).count() == 0
+
+
 def test_invalid_requests_are_rejected_with_reason(spark, tmp_dir):
     reqs = spark.createDataFrame(
         [(1, "2024-01-01", "2024-02-01"), (2, "2024-02-30", "2024-03-01"), (3, "03/01/2024", "2024-03-01"),
