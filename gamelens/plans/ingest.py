@@ -19,14 +19,14 @@ def ingest_review_frame(reviews: DataFrame, target: str, quarantine: str,
                         mode: str = "errorifexists") -> None:
     """Parse posting dates once; write readable rows partitioned by date, the rest aside.
 
-    Rows are range-partitioned on (review_date, review_id) before the write,
-    so each task writes a contiguous run of days: few files per day, and a
-    busy day is split over several tasks instead of landing on one.
+    Rows are dealt out by date before the write, so that each task writes whole
+    days: few files per day.  Adaptive execution splits the parts that grow too
+    large, so a busy day is shared by several tasks.  Unlike dealing by
+    ranges, this needs no extra pass over the rows to find the ranges.
     """
     dated = with_review_date(reviews)
     good = dated.where(F.col("review_date").isNotNull())
-    write_table(good.repartitionByRange("review_date", "review_id"), target, mode,
-                partition_by=["review_date"])
+    write_table(good.hint("rebalance", "review_date"), target, mode, partition_by=["review_date"])
     bad = dated.where(F.col("review_date").isNull()).drop("review_date")
     write_table(bad, quarantine, mode)
 

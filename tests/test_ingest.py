@@ -26,6 +26,34 @@ def test_ingest_splits_every_row_once(spark, odd, tmp_dir):
     assert again.exceptAll(dated).count() == 0 and dated.exceptAll(again).count() == 0
 
 
+def test_ingest_deals_rows_by_day_and_splits_a_busy_day(spark, tmp_dir, monkeypatch):
+    plans, write = [], ingest.write_table
+
+    def noted(df, path, *args, **kwargs):
+        with contextlib.redirect_stdout(io.StringIO()) as out:
+            df.explain()
+        plans.append(out.getvalue())
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "write_table", noted)
+    busy = F.when(F.col("id") % 10 == 0, F.lit("soon")).when(F.col("id") % 10 < 8, F.lit("2024-01-05")).otherwise(F.lit("2024-01-06"))
+    rows = spark.range(0, 8000, 1, 8).select(F.col("id").alias("review_id"), F.sha2(F.col("id").cast("string"), 512).alias("review"), busy.alias("date"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        ingest.ingest_review_frame(rows, f"{tmp_dir}/dated", f"{tmp_dir}/quarantine")
+    finally:
+        spark.conf.set(size, before)
+    # Dealing by ranges would read all rows once more to find the ranges.
+    assert "hashpartitioning(review_date" in plans[0] and "rangepartitioning" not in plans[0]
+    dated = (spark.read.parquet(f"{tmp_dir}/dated").select(F.col("review_date").cast("string"), F.input_file_name().alias("file"))
+             .groupBy("review_date").agg(F.count("*").alias("n"), F.countDistinct("file").alias("files")))
+    found = {r[0]: (r.n, r.files) for r in dated.collect()}
+    assert found["2024-01-05"][0] == 5600 and found["2024-01-05"][1] > 1 and found["2024-01-06"][0] == 1600
+    assert spark.read.parquet(f"{tmp_dir}/quarantine").count() == 800
+
+
 def _merge_in(spark, table, reviews, cuts):
     ts = F.col("scraped_at").cast("double")
     bounds = reviews.agg(F.min(ts), F.max(ts)).first()
